@@ -27,7 +27,7 @@ def iso_date_prefix(text: Column) -> Column:
     head = F.substring(text, 1, 10)
     return F.when(
         head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(head, F.lit("yyyy-MM-dd")),
+        F.try_to_date(head, "yyyy-MM-dd"),
     )
 
 
