@@ -38,8 +38,7 @@ def is_missing_text(c: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A decimal number from CSV text; empty, N/A, NaN or junk give NULL."""
-    d = text.try_cast("double")
-    return F.when(~is_missing_text(text) & ~F.isnan(d), d)
+    return F.nanvl(text.try_cast("double"), F.lit(None).cast("double"))
 
 
 def parse_volume(text: Column) -> Column:

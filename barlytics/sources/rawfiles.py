@@ -35,8 +35,8 @@ _MAP_NAME = (
 
 # A header without a column named exactly Date has its first name replaced.
 _NAMED = (
-    "CASE WHEN array_contains(names, 'Date') THEN names "
-    "ELSE concat(array('Date'), slice(names, 2, greatest(size(names), 1))) END"
+    "transform(names, (n, i) -> CASE WHEN i = 0 AND NOT array_contains(names, 'Date') "
+    "THEN 'Date' ELSE n END)"
 )
 
 _MAPPED = (
@@ -44,24 +44,25 @@ _MAPPED = (
     f"x -> {_MAP_NAME})"
 )
 
-# Canonical names used a second time, in the order of their second use.
-_REPEATS = (
-    "filter(transform(sequence(1, size(mapped)), i -> "
-    "CASE WHEN element_at(mapped, i) IS NOT NULL "
-    "AND array_position(slice(mapped, 1, i - 1), element_at(mapped, i)) > 0 "
-    "THEN element_at(mapped, i) END), r -> r IS NOT NULL)"
+# The first canonical name used a second time, by the position of that second
+# use: one left-to-right pass that remembers the names seen so far.
+_FIRST_REPEAT = (
+    "aggregate(mapped, named_struct('seen', cast(array() AS array<string>), "
+    "'dup', cast(NULL AS string)), (acc, x) -> named_struct("
+    "'seen', concat(acc.seen, array(x)), "
+    "'dup', coalesce(acc.dup, CASE WHEN x IS NOT NULL AND array_contains(acc.seen, x) "
+    "THEN x END)), acc -> acc.dup)"
 )
 
-_ABSENT = (
-    "filter(array({}), c -> array_position(mapped, c) = 0)".format(
-        ", ".join(f"'{c}'" for c in REQUIRED)
-    )
+# The first required column the header does not map.
+_FIRST_ABSENT = "try_element_at(filter(array({}), c -> NOT array_contains(mapped, c)), 1)".format(
+    ", ".join(f"'{c}'" for c in REQUIRED)
 )
 
 
 def clean_line(line: Column) -> Column:
     """The line without one leading byte-order mark and one trailing CR."""
-    return F.regexp_replace(F.regexp_replace(line, r"\A\x{FEFF}", ""), r"\r\z", "")
+    return F.regexp_replace(line, r"\A\x{FEFF}|\r\z", "")
 
 
 def split_fields(text: Column) -> Column:
@@ -119,31 +120,46 @@ def resolve_headers(raw_lines: DataFrame) -> DataFrame:
         )
         .withColumn("names", split_fields(F.col("header")))
         .withColumn("mapped", F.expr(_MAPPED))
-        .withColumns({"repeats": F.expr(_REPEATS), "absent": F.expr(_ABSENT)})
+        .withColumns({"repeat": F.expr(_FIRST_REPEAT), "absent": F.expr(_FIRST_ABSENT)})
     )
     status = (
-        F.when(F.size("repeats") > 0, F.concat(F.lit("duplicate "), F.col("repeats")[0]))
-        .when(F.size("absent") > 0, F.concat(F.lit("missing "), F.col("absent")[0]))
+        F.when(F.col("repeat").isNotNull(), F.concat(F.lit("duplicate "), F.col("repeat")))
+        .when(F.col("absent").isNotNull(), F.concat(F.lit("missing "), F.col("absent")))
         .otherwise(F.lit("ok"))
     )
     positions = {f"pos_{c}": F.array_position("mapped", F.lit(c)).cast("int") for c in CANONICAL}
-    return heads.withColumn("status", status).withColumns(positions).drop("repeats", "absent")
+    return heads.withColumn("status", status).withColumns(positions).drop("repeat", "absent")
+
 
+def data_lines(raw_lines: DataFrame, unquote: bool = True) -> DataFrame:
+    """Every non-empty line after line 1 of a raw file, split into fields.
 
-def data_lines(raw_lines: DataFrame) -> DataFrame:
-    """Every non-empty line after line 1 of a raw file, split into fields."""
+    With ``unquote=False`` the fields keep any wrapping quotes; the typed
+    path unquotes only the handful of fields it reads, which is cheaper than
+    rewriting every field of every line.
+    """
     text = clean_line(F.col("line"))
+    split = split_fields if unquote else (lambda t: F.split(t, ",", -1))
     return (
         raw_lines.where((F.col("line_no") > 1) & is_raw_file(F.col("path")))
         .select("path", "line_no", text.alias("text"))
         .where(F.col("text") != "")
-        .select("path", "line_no", split_fields(F.col("text")).alias("fields"))
+        .select("path", "line_no", split(F.col("text")).alias("fields"))
     )
 
 
 def _field(pos: str) -> Column:
-    """The field at the file's position for a column; NULL when absent."""
-    return F.when(F.col(pos) > 0, F.try_element_at(F.col("fields"), F.col(pos)))
+    """The unquoted field at the file's position for a column; NULL when absent."""
+    return F.when(
+        F.col(pos) > 0,
+        F.regexp_replace(
+            F.try_element_at(F.col("fields"), F.col(pos)), r'(?s)\A"(.*)"\z', "$1"
+        ),
+    )
+
+
+_TEXT = {"Date": "d_txt", "Open": "o_txt", "High": "h_txt", "Low": "l_txt",
+         "Close": "c_txt", "AdjClose": "a_txt", "Volume": "v_txt"}
 
 
 def classify_lines(raw_lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -154,34 +170,60 @@ def classify_lines(raw_lines: DataFrame, headers: DataFrame) -> DataFrame:
     or date, as repeated and multi-line headers do), ``missing_date``,
     ``missing_close``, ``bad_date`` (no valid leading yyyy-mm-dd) and
     ``bad_close`` (the close is not a number).
+
+    The work is staged: each field's text is extracted once, parsed once,
+    and the checks read the parsed columns, so no expression is evaluated
+    twice per line.
     """
     usable = headers.where(F.col("status") == "ok").select(
         "path", "Ticker", *[f"pos_{c}" for c in CANONICAL]
     )
-    lines = data_lines(raw_lines).join(usable, "path")
-    date_text = _field("pos_Date")
-    close_text = _field("pos_Close")
-    close = parse_number(close_text)
+    texts = (
+        data_lines(raw_lines, unquote=False)
+        .join(usable, "path")
+        .select(
+            "path",
+            "line_no",
+            "Ticker",
+            (F.col("pos_AdjClose") > 0).alias("has_adj"),
+            *[_field(f"pos_{c}").alias(t) for c, t in _TEXT.items()],
+        )
+    )
+    parsed = texts.select(
+        "path",
+        "line_no",
+        "Ticker",
+        "d_txt",
+        "c_txt",
+        iso_date_prefix(F.col("d_txt")).alias("Date"),
+        parse_number(F.col("o_txt")).alias("Open"),
+        parse_number(F.col("h_txt")).alias("High"),
+        parse_number(F.col("l_txt")).alias("Low"),
+        parse_number(F.col("c_txt")).alias("Close"),
+        F.when(F.col("has_adj"), parse_number(F.col("a_txt"))).alias("adj"),
+        "has_adj",
+        parse_volume(F.col("v_txt")).alias("Volume"),
+    )
+    d_txt, c_txt = F.col("d_txt"), F.col("c_txt")
     reason = (
-        F.when(date_text.rlike("(?i)ticker|price|date"), F.lit("header_text"))
-        .when(date_text.isNull() | (date_text == ""), F.lit("missing_date"))
-        .when(is_missing_text(close_text), F.lit("missing_close"))
-        .when(iso_date_prefix(date_text).isNull(), F.lit("bad_date"))
-        .when(close.isNull(), F.lit("bad_close"))
+        F.when(d_txt.rlike("(?i)ticker|price|date"), F.lit("header_text"))
+        .when(d_txt.isNull() | (d_txt == ""), F.lit("missing_date"))
+        .when(is_missing_text(c_txt), F.lit("missing_close"))
+        .when(F.col("Date").isNull(), F.lit("bad_date"))
+        .when(F.col("Close").isNull(), F.lit("bad_close"))
     )
-    adj = F.when(F.col("pos_AdjClose") > 0, parse_number(_field("pos_AdjClose"))).otherwise(close)
-    return lines.select(
+    return parsed.select(
         "path",
         "line_no",
         "Ticker",
         reason.alias("reason"),
-        iso_date_prefix(date_text).alias("Date"),
-        parse_number(_field("pos_Open")).alias("Open"),
-        parse_number(_field("pos_High")).alias("High"),
-        parse_number(_field("pos_Low")).alias("Low"),
-        close.alias("Close"),
-        adj.alias("AdjClose"),
-        parse_volume(_field("pos_Volume")).alias("Volume"),
+        "Date",
+        "Open",
+        "High",
+        "Low",
+        "Close",
+        F.when(F.col("has_adj"), F.col("adj")).otherwise(F.col("Close")).alias("AdjClose"),
+        "Volume",
     )
 
 
