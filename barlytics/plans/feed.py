@@ -173,12 +173,13 @@ def daily_signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_by_date(trading_signals(spark, data_dir))
 
 
-def trend_series(signals: DataFrame, series=("Close", "MA20", "MA50")) -> DataFrame:
-    """Long-form chart series: one (Ticker, Date, Series, Value) row per value."""
+def trend_series(
+    signals: DataFrame, series=("Close", "MA20", "MA50"), ids=("Ticker", "Date")
+) -> DataFrame:
+    """Long-form chart series: one (ids..., Series, Value) row per value of
+    each series column present."""
     present = [c for c in series if c in signals.columns]
-    return signals.select("Ticker", "Date", *present).unpivot(
-        ["Ticker", "Date"], present, "Series", "Value"
-    )
+    return signals.select(*ids, *present).unpivot(list(ids), present, "Series", "Value")
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
