@@ -8,6 +8,7 @@ reductions.
 """
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,11 @@ from barlytics.operators.indicators import (
     with_indicators,
 )
 from barlytics.schema import SIGNAL_COLUMNS
+from barlytics.sources.storage import replace_table
 from barlytics.sources.tables import read_quotes
 
+log = logging.getLogger("barlytics")
+
 
 def _feed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = price_rows(read_quotes(spark, data_dir)).select("Date", "Ticker", "Close", "Volume")
@@ -321,3 +325,28 @@ def approx_volatility_median(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("Volatility30", 0.5, 10000).alias("median_volatility"),
     )
+
+
+def sort_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's prices in export order: by Ticker (code point), then Date.
+
+    A global sort range-partitions the rows, so the ordered output is
+    produced in parallel, one key range per task.
+    """
+    return price_rows(read_quotes(spark, data_dir)).orderBy("Ticker", "Date")
+
+
+SIGNALS_TABLE = "trading_signals"
+
+
+def rebuild_signals(spark: SparkSession, quotes: DataFrame, name: str = SIGNALS_TABLE) -> DataFrame:
+    """Replace the stored signals table with a full recomputation and log a
+    ten-row preview ordered by (Ticker, Date); returns the stored table."""
+    table = replace_table(spark, signals_from_feed(quotes), name)
+    for row in preview(table).collect():
+        log.info("signals preview: %s", row.asDict())
+    return table
+
+
+def rebuild_signals_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebuild_signals(spark, read_quotes(spark, data_dir))

@@ -152,3 +152,9 @@ SELECT symbol AS Ticker, session AS Date, versions, first_close, current_close,
        (current_close - first_close) / nullif(first_close, 0) * 100 AS change_pct
 FROM g
 """
+
+SORT_PRICES_SQL = """
+SELECT Date, Ticker, Open, High, Low, Close, AdjClose, Volume FROM (""" + CURRENT_QUOTES_SQL + """)
+"""
+
+REBUILD_SIGNALS_TABLE_SQL = TRADING_SIGNALS_SQL

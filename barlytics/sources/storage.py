@@ -50,13 +50,21 @@ def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
 def replace_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Replace catalog table ``name`` with ``df`` and return the stored rows.
 
-    The rows go to a new folder under the checkpoint root first; the old
-    catalog entry is dropped and the new one created only after that write
-    has committed, so a failure never leaves a partial table behind.
+    The rows go to a new folder under the checkpoint root first.  Only after
+    that write has committed does the catalog switch: an existing table with
+    the same columns is pointed at the new folder in one metadata change,
+    otherwise the old entry is dropped and a new one created.  A failed
+    write therefore leaves the previous table as it was, and a rerun simply
+    switches again, so the table never holds two copies of a row.
     """
     location = run_folder(spark, f"tables/{name}")
     df.write.mode("errorifexists").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    written = spark.read.parquet(location)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == written.schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=location, source="parquet")
     log.info("table %s now reads %s", name, location)
     return spark.table(name)
