@@ -313,12 +313,16 @@ def merged_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def apply_batches(
-    spark: SparkSession, loads: DataFrame, state_dir: str, batches_per_commit: int = 0
+    spark: SparkSession,
+    loads: DataFrame,
+    state_dir: str,
+    batches_per_commit: int = 0,
+    max_groups: int | None = None,
 ) -> list[int]:
     """Merge every batch of ``loads`` not yet committed under ``state_dir``.
 
     Pending batches are taken in batch order, ``batches_per_commit`` at a
-    time (0: all at once).  Each group's valid rows are written to their
+    time (0: all at once), for at most ``max_groups`` groups.  Each group's valid rows are written to their
     ``deltas/batch_id=N`` folders, replacing whatever an interrupted run left
     there, and only then are the group's batches appended to the commit log.
     Invalid rows go to ``quarantine/`` with their reason.  Returns the batch
@@ -336,7 +340,8 @@ def apply_batches(
     ]
     size = batches_per_commit or max(len(order), 1)
     applied: list[int] = []
-    for i in range(0, len(order), size):
+    starts = list(range(0, len(order), size))[:max_groups]
+    for i in starts:
         group = order[i : i + size]
         ids = [b for b, _ in group]
         rows = classify_load_rows(pending_rows.where(F.col("batch_id").isin(ids)))
