@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the cleaning jobs over ``raw_lines``."""
 
+from barlytics.plans.feed_sql import SIGNAL_SELECT, signals_with
+
 _FILES = r"""
 f AS (
   SELECT path, regexp_extract(path, '[^/]*$') AS file_name,
@@ -153,3 +155,5 @@ SELECT h.header, count(*) AS files,
        count(DISTINCT h.Ticker) AS tickers
 FROM h LEFT JOIN acc ON h.path = acc.path GROUP BY h.header
 """
+
+RAW_TO_SIGNALS_SQL = signals_with(CLEAN_PRICES_SQL) + f"SELECT {SIGNAL_SELECT} FROM s"
