@@ -1,7 +1,8 @@
 """Loading cleaned price batches into the keyed prices table.
 
 ``price_loads`` holds batches of master-file rows; batches apply in
-(loaded_at, batch_id) order to a table keyed by (Ticker, Date).  A row
+(loaded_at, batch_id) order to a table keyed by (Ticker, Date), a batch's
+time being the earliest ``loaded_at`` among its rows.  A row
 cannot be keyed when its Date or Ticker is NULL, when the Ticker is longer
 than the key column allows, or when its key occurs more than once in its
 batch.  Keys compare exactly: case and white space are kept.
@@ -46,6 +47,22 @@ VALUE_COLUMNS = ["Open", "High", "Low", "Close", "AdjClose", "Volume"]
 INVALID_REASONS = ["null_key", "long_ticker", "repeated_in_batch"]
 
 
+def with_batch_time(loads: DataFrame) -> DataFrame:
+    """Give every row its batch's time: the earliest ``loaded_at`` of the batch.
+
+    A batch is loaded once, so all its rows should carry one time; taking
+    the earliest keeps the batch order well defined when they do not.  The
+    per-batch times are one small row per batch, joined back (broadcast by
+    adaptive execution once their size is known).
+    """
+    times = loads.groupBy("batch_id").agg(F.min("loaded_at").alias("_batch_time"))
+    return (
+        loads.join(times, "batch_id")
+        .withColumn("loaded_at", F.col("_batch_time"))
+        .drop("_batch_time")
+    )
+
+
 def is_valid(reason: Column) -> Column:
     """Whether a classified row can be keyed (stored or already stored)."""
     return ~F.coalesce(reason.isin(*INVALID_REASONS), F.lit(False))
@@ -77,7 +94,7 @@ def classify_load_rows(loads: DataFrame) -> DataFrame:
         F.when(F.col("Date").isNull() | F.col("Ticker").isNull(), F.lit("null_key"))
         .when(F.length("Ticker") > MAX_TICKER_LENGTH, F.lit("long_ticker"))
     )
-    flagged = loads.withColumn("reason", key_check)
+    flagged = with_batch_time(loads).withColumn("reason", key_check)
     unkeyed = flagged.where(F.col("reason").isNotNull()).withColumns(
         {
             "stored_batch_id": F.lit(None).cast("bigint"),
@@ -226,6 +243,7 @@ def load_strict(spark: SparkSession, loads: DataFrame, out_dir: str) -> StrictLo
     """
     table_dir = f"{out_dir}/table"
     spark.createDataFrame([], _table_schema(loads)).write.mode("append").parquet(table_dir)
+    loads = with_batch_time(loads)
     classified = classify_load_rows(loads)
     per_batch = (
         classified.withColumn(
@@ -329,7 +347,7 @@ def apply_batches(
     ids committed by this call.
     """
     done = committed_batches(spark, state_dir)
-    pending_rows = loads.join(F.broadcast(done.select("batch_id")), "batch_id", "left_anti")
+    pending_rows = with_batch_time(loads).join(F.broadcast(done.select("batch_id")), "batch_id", "left_anti")
     # One small row per pending batch, in the order they apply.
     order = [
         (r["batch_id"], r["loaded_at"])

@@ -9,13 +9,16 @@ from barlytics.plans.feed_sql import SIGNAL_SELECT, signals_with
 
 _PRICE_SELECT = "Date, Ticker, Open, High, Low, Close, AdjClose, Volume, batch_id"
 
-# k: every row with its key check; c: keyable rows with their copies in the
+# pl: the rows with their batch's time (its earliest loaded_at); k: every
+# row with its key check; c: keyable rows with their copies in the
 # batch; v: valid rows, ranked first and last per key in batch order.
 _CLASSIFIED = """
-WITH k AS (
+WITH pl AS (
+  SELECT * REPLACE (min(loaded_at) OVER (PARTITION BY batch_id) AS loaded_at) FROM price_loads),
+k AS (
   SELECT *, CASE WHEN Date IS NULL OR Ticker IS NULL THEN 'null_key'
                  WHEN length(Ticker) > 10 THEN 'long_ticker' END AS kreason
-  FROM price_loads),
+  FROM pl),
 c AS (
   SELECT *, count(*) OVER (PARTITION BY batch_id, Ticker, Date) AS copies
   FROM k WHERE kreason IS NULL),
@@ -51,7 +54,7 @@ RESTART_PRICE_LOAD_SQL = UPSERT_PRICES_SQL
 
 LOAD_ROW_COUNTS_SQL = _CLASSIFIED + """
 , b AS (SELECT batch_id, max(loaded_at) AS loaded_at, count(*) AS rows
-        FROM price_loads GROUP BY batch_id),
+        FROM pl GROUP BY batch_id),
 i AS (SELECT batch_id, count(*) AS n FROM inv GROUP BY batch_id),
 x AS (SELECT batch_id, count(*) AS n FROM conf GROUP BY batch_id)
 SELECT b.batch_id, b.loaded_at, b.rows,
