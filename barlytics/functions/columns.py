@@ -13,8 +13,14 @@ def strip_ws(c: Column) -> Column:
 
 
 def unquote_field(c: Column) -> Column:
-    """Drop one pair of double quotes wrapping a whole CSV field."""
-    return F.regexp_replace(c, r'^"(.*)"$', "$1")
+    """Drop one pair of double quotes wrapping a whole CSV field.
+
+    A plain test of the first and last character, cheaper than a pattern
+    on every field of every line.
+    """
+    n = F.length(c)
+    wrapped = (n >= 2) & c.startswith('"') & c.endswith('"')
+    return F.when(wrapped, F.substring(c, F.lit(2), n - 2)).otherwise(c)
 
 
 def iso_date_prefix(text: Column) -> Column:

@@ -25,6 +25,7 @@ from barlytics.functions import (
     parse_number,
     parse_volume,
     strip_ws,
+    unquote_field,
 )
 from barlytics.operators.indicators import latest_per_ticker
 from barlytics.plans.feed import kpi_text, signals_from_feed, trend_series
@@ -62,10 +63,7 @@ def export_headers(export_lines: DataFrame) -> DataFrame:
 
 def _text(pos: str) -> Column:
     """The unquoted field at a file position; NULL when the file lacks it."""
-    return F.when(
-        F.col(pos) > 0,
-        F.regexp_replace(F.try_element_at(F.col("fields"), F.col(pos)), r'(?s)\A"(.*)"\z', "$1"),
-    )
+    return F.when(F.col(pos) > 0, unquote_field(F.try_element_at(F.col("fields"), F.col(pos))))
 
 
 def typed_exports(texts: DataFrame) -> DataFrame:

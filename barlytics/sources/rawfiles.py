@@ -12,7 +12,13 @@ broadcasts it when it is small, and shuffles both sides by path otherwise.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions import is_missing_text, iso_date_prefix, parse_number, parse_volume
+from barlytics.functions import (
+    is_missing_text,
+    iso_date_prefix,
+    parse_number,
+    parse_volume,
+    unquote_field,
+)
 
 # Only files whose name ends in this suffix are read (case matters).
 RAW_SUFFIX = "_raw.csv"
@@ -67,9 +73,7 @@ def clean_line(line: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Split at every comma; a field wrapped in double quotes loses them."""
-    return F.transform(
-        F.split(text, ",", -1), lambda f: F.regexp_replace(f, r'(?s)\A"(.*)"\z', "$1")
-    )
+    return F.transform(F.split(text, ",", -1), unquote_field)
 
 
 def file_name(path: Column) -> Column:
@@ -150,18 +154,19 @@ def data_lines(raw_lines: DataFrame, unquote: bool = True) -> DataFrame:
 
 def _field(pos: str) -> Column:
     """The unquoted field at the file's position for a column; NULL when absent."""
-    return F.when(
-        F.col(pos) > 0,
-        F.regexp_replace(
-            F.try_element_at(F.col("fields"), F.col(pos)), r'(?s)\A"(.*)"\z', "$1"
-        ),
-    )
+    return F.when(F.col(pos) > 0, unquote_field(F.try_element_at(F.col("fields"), F.col(pos))))
 
 
 _TEXT = {"Date": "d_txt", "Open": "o_txt", "High": "h_txt", "Low": "l_txt",
          "Close": "c_txt", "AdjClose": "a_txt", "Volume": "v_txt"}
 
 
+def _names_header(text: Column) -> Column:
+    """Whether a date field names a ticker, price or date, in any case."""
+    low = F.lower(text)
+    return low.contains("ticker") | low.contains("price") | low.contains("date")
+
+
 def classify_lines(raw_lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every data line of a usable file, typed, with the first reason it is
     rejected (NULL for lines that become price rows).
@@ -206,7 +211,7 @@ def classify_lines(raw_lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     d_txt, c_txt = F.col("d_txt"), F.col("c_txt")
     reason = (
-        F.when(d_txt.rlike("(?i)ticker|price|date"), F.lit("header_text"))
+        F.when(_names_header(d_txt), F.lit("header_text"))
         .when(d_txt.isNull() | (d_txt == ""), F.lit("missing_date"))
         .when(is_missing_text(c_txt), F.lit("missing_close"))
         .when(F.col("Date").isNull(), F.lit("bad_date"))
