@@ -7,7 +7,8 @@ The feed repeats messages (resends) and sends later versions of a bar
 Plan shape: one aggregation keyed by (symbol, session).  ``max`` over a
 struct whose leading fields are (published_at, seq) picks the current version
 and merges map-side, so duplicates collapse before the shuffle; the distinct
-``seq`` count rides on the same exchange.  Keying the shuffle on the pair
+``seq`` count is the size of a per-bar set of message numbers (a handful per
+bar), which merges map-side too, so both ride on one exchange.  Keying the shuffle on the pair
 rather than the ticker spreads a heavily traded ticker over many tasks.
 """
 
@@ -27,7 +28,7 @@ def current_bars(quotes: DataFrame) -> DataFrame:
     return (
         quotes.where(F.col("close").isNotNull())
         .groupBy(F.col("symbol").alias("Ticker"), F.col("session").alias("Date"))
-        .agg(latest, F.count_distinct("seq").alias("revisions"))
+        .agg(latest, F.size(F.collect_set("seq")).cast("bigint").alias("revisions"))
         .select(
             "Ticker",
             "Date",

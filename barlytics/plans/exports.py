@@ -193,8 +193,8 @@ def duplicate_export_keys(exports: DataFrame) -> DataFrame:
         .groupBy("Ticker", "Date")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("Ticker_txt").alias("spellings"),
-            F.count_distinct("Close").alias("closes"),
+            F.size(F.collect_set("Ticker_txt")).cast("bigint").alias("spellings"),
+            F.size(F.collect_set("Close")).cast("bigint").alias("closes"),
             F.max(F.struct("path", "line_no")).alias("chosen"),
         )
         .where(F.col("copies") > 1)

@@ -262,7 +262,7 @@ def bar_versions(quotes: DataFrame) -> DataFrame:
         quotes.where(F.col("close").isNotNull())
         .groupBy(F.col("symbol").alias("Ticker"), F.col("session").alias("Date"))
         .agg(
-            F.count_distinct("seq").alias("versions"),
+            F.size(F.collect_set("seq")).cast("bigint").alias("versions"),
             F.min(F.struct("published_at", "seq", "close")).alias("first"),
             F.max(F.struct("published_at", "seq", "close")).alias("current"),
         )
