@@ -10,6 +10,7 @@ from barlytics.functions.columns import (
     iso_date_prefix,
     normalize_signal,
     normalize_ticker,
+    parse_date,
     parse_number,
     parse_volume,
     strip_ws,
@@ -23,6 +24,7 @@ __all__ = [
     "iso_date_prefix",
     "normalize_signal",
     "normalize_ticker",
+    "parse_date",
     "parse_number",
     "parse_volume",
     "strip_ws",

@@ -37,6 +37,15 @@ def iso_date_prefix(text: Column) -> Column:
     )
 
 
+def parse_date(text: Column, formats: tuple[str, ...] = ()) -> Column:
+    """A date from text: the ISO date at its start, else the first of
+    ``formats`` (Spark datetime patterns such as ``MM/dd/yyyy``) that parses
+    the whole text; NULL when none does.  Formats are passed in, never
+    guessed, so ``01/02/2024`` is not read two ways."""
+    parsed = [iso_date_prefix(text)] + [F.try_to_date(text, F.lit(f)) for f in formats]
+    return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
+
+
 def is_missing_text(c: Column) -> Column:
     """Empty, NULL, ``N/A`` or ``NaN`` (any case): a field with no value."""
     return c.isNull() | (c == "") | F.lower(c).isin("n/a", "nan")

@@ -109,3 +109,17 @@ def test_partitioning_does_not_matter(spark, partitions):
     got = sorted(tuple(r) for r in trading_signals(df).collect())
     want = sorted(tuple(r) for r in trading_signals(_frame(spark, data)).collect())
     assert got == want
+
+
+def test_parse_date_formats(spark):
+    from pyspark.sql import functions as F
+
+    from barlytics.functions import parse_date
+
+    df = spark.createDataFrame(
+        [("2024-02-29 00:00:00-05:00",), ("2024-02-30",), ("03/15/2024",), ("junk",), (None,)], "t string"
+    )
+    iso = [r[0] for r in df.select(parse_date(F.col("t"))).collect()]
+    both = [r[0] for r in df.select(parse_date(F.col("t"), ("MM/dd/yyyy",))).collect()]
+    assert iso == [dt.date(2024, 2, 29), None, None, None, None]
+    assert both == [dt.date(2024, 2, 29), None, dt.date(2024, 3, 15), None, None]
