@@ -42,7 +42,7 @@ def parse_date(text: Column, formats: tuple[str, ...] = ()) -> Column:
     ``formats`` (Spark datetime patterns such as ``MM/dd/yyyy``) that parses
     the whole text; NULL when none does.  Formats are passed in, never
     guessed, so ``01/02/2024`` is not read two ways."""
-    parsed = [iso_date_prefix(text)] + [F.try_to_date(text, F.lit(f)) for f in formats]
+    parsed = [iso_date_prefix(text)] + [F.try_to_date(text, f) for f in formats]
     return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
 
 
