@@ -343,6 +343,9 @@ def apply_batches(
     time (0: all at once), for at most ``max_groups`` groups.  Each group's valid rows are written to their
     ``deltas/batch_id=N`` folders, replacing whatever an interrupted run left
     there, and only then are the group's batches appended to the commit log.
+    Range partitioning on (batch_id, Ticker, Date) gives each write task a
+    few whole batches, or a slice of a large one, so each batch folder holds
+    few files, sorted by key.
     Invalid rows go to ``quarantine/`` with their reason.  Returns the batch
     ids committed by this call.
     """
@@ -366,6 +369,8 @@ def apply_batches(
         (
             rows.where(is_valid(F.col("reason")))
             .select(*PRICE_COLUMNS, "loaded_at", "batch_id")
+            .repartitionByRange("batch_id", "Ticker", "Date")
+            .sortWithinPartitions("batch_id", "Ticker", "Date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
