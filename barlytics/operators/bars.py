@@ -12,7 +12,7 @@ bar), which merges map-side too, so both ride on one exchange.  Keying the shuff
 rather than the ticker spreads a heavily traded ticker over many tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _BAR_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
@@ -46,7 +46,29 @@ def current_bars(quotes: DataFrame) -> DataFrame:
 
 
 def price_rows(quotes: DataFrame) -> DataFrame:
-    """The prices table (eight columns) built from the vendor feed."""
-    return current_bars(quotes).select(
-        "Date", "Ticker", "Open", "High", "Low", "Close", "AdjClose", "Volume"
+    """The prices table (eight columns) built from the vendor feed.
+
+    The current version of each bar is picked with a per-bar top-1 over the
+    feed hash-partitioned by symbol.  A symbol carries a few messages per
+    trading day, so its partition is bounded by the calendar; the per-ticker
+    indicator windows that usually follow need the same partitioning, so
+    the whole signals job shuffles the feed once.
+    """
+    order = [F.col("published_at").desc(), F.col("seq").desc()]
+    w = Window.partitionBy("symbol", "session").orderBy(*order)
+    return (
+        quotes.where(F.col("close").isNotNull())
+        .repartition("symbol")
+        .withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .select(
+            F.col("session").alias("Date"),
+            F.col("symbol").alias("Ticker"),
+            F.col("open").alias("Open"),
+            F.col("high").alias("High"),
+            F.col("low").alias("Low"),
+            F.col("close").alias("Close"),
+            F.col("adj_close").alias("AdjClose"),
+            F.col("volume").alias("Volume"),
+        )
     )
