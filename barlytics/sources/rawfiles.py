@@ -243,13 +243,19 @@ def first_copy_per_key(bars: DataFrame) -> DataFrame:
     """One row per (Ticker, Date): the copy with the smallest path, then line.
 
     ``min`` over a struct led by (path, line_no) merges map-side, so repeated
-    history from many download runs collapses before the exchange.
+    history from many download runs collapses before the exchange.  Given
+    classified lines (with ``reason``), rejected lines count as no copy:
+    the struct is NULL for them and ``min`` skips it, which avoids a filter
+    that Spark would evaluate with a second parse of every line; keys left
+    without any copy are dropped after the aggregation.
     """
-    first = F.min(
-        F.struct("path", "line_no", "Open", "High", "Low", "Close", "AdjClose", "Volume")
-    ).alias("b")
-    return bars.groupBy("Ticker", "Date").agg(first).select(
-        "Date",
-        "Ticker",
-        *[F.col(f"b.{c}").alias(c) for c in ["Open", "High", "Low", "Close", "AdjClose", "Volume"]],
+    values = ["Open", "High", "Low", "Close", "AdjClose", "Volume"]
+    copy = F.struct("path", "line_no", *values)
+    if "reason" in bars.columns:
+        copy = F.when(F.col("reason").isNull(), copy)
+    return (
+        bars.groupBy("Ticker", "Date")
+        .agg(F.min(copy).alias("b"))
+        .where(F.col("b").isNotNull())
+        .select("Date", "Ticker", *[F.col(f"b.{c}").alias(c) for c in values])
     )
