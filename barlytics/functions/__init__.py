@@ -14,6 +14,7 @@ from barlytics.functions.columns import (
     parse_number,
     parse_volume,
     strip_ws,
+    ticker_bucket,
     unquote_field,
     utc_date,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "parse_number",
     "parse_volume",
     "strip_ws",
+    "ticker_bucket",
     "unquote_field",
     "utc_date",
 ]

@@ -89,3 +89,13 @@ def fmt2(x: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+# Hash buckets of tickers in partitioned logs: a job that touches a few
+# tickers rereads only their buckets' folders.
+TICKER_BUCKETS = 64
+
+
+def ticker_bucket(ticker: Column, buckets: int = TICKER_BUCKETS) -> Column:
+    """The log bucket of a ticker: a hash of its text modulo ``buckets``."""
+    return F.pmod(F.xxhash64(ticker), F.lit(buckets)).cast("int")

@@ -35,6 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barlytics.functions import ticker_bucket
 from barlytics.operators.indicators import trading_signals as signals_from_prices
 from barlytics.schema import MAX_TICKER_LENGTH, PRICE_COLUMNS
 from barlytics.session import run_folder
@@ -308,13 +309,16 @@ def committed_batches(spark: SparkSession, state_dir: str) -> DataFrame:
         return spark.createDataFrame([], "batch_id bigint, loaded_at timestamp")
 
 
-def merged_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The stored table: per key, the row of the latest committed batch.
+def merged_table(spark: SparkSession, state_dir: str, buckets: list[int] | None = None) -> DataFrame:
+    """The stored table: per key, the row of the latest committed batch,
+    from the ticker ``buckets`` given (whole folders are pruned) or all.
 
     ``max`` over a struct led by the batch order merges map-side, so many
     versions of a key collapse before the exchange.
     """
     deltas = spark.read.parquet(f"{state_dir}/deltas")
+    if buckets is not None:
+        deltas = deltas.where(F.col("bucket").isin(buckets))
     commits = committed_batches(spark, state_dir).select("batch_id")
     latest = F.max(F.struct(*BATCH_ORDER, *VALUE_COLUMNS)).alias("v")
     return (
@@ -342,7 +346,8 @@ def apply_batches(
     Pending batches are taken in batch order, ``batches_per_commit`` at a
     time (0: all at once), for at most ``max_groups`` groups.  Each group's valid rows are written to their
     ``deltas/batch_id=N`` folders, replacing whatever an interrupted run left
-    there, and only then are the group's batches appended to the commit log.
+    there (one folder per ticker bucket and batch), and only then are the
+    group's batches appended to the commit log.
     Range partitioning on (batch_id, Ticker, Date) gives each write task a
     few whole batches, or a slice of a large one, so each batch folder holds
     few files, sorted by key.
@@ -369,11 +374,12 @@ def apply_batches(
         (
             rows.where(is_valid(F.col("reason")))
             .select(*PRICE_COLUMNS, "loaded_at", "batch_id")
+            .withColumn("bucket", ticker_bucket(F.col("Ticker")))
             .repartitionByRange("batch_id", "Ticker", "Date")
             .sortWithinPartitions("batch_id", "Ticker", "Date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("bucket", "batch_id")
             .parquet(f"{state_dir}/deltas")
         )
         (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from barlytics.functions import ticker_bucket
 from barlytics.plans.cleaning import cleaned_prices
 from barlytics.plans.incremental import (
     apply_with_signals,
@@ -47,9 +48,10 @@ def test_restartable_merge_after_cut_off_batch(spark, small_dir, scratch_dir):
     stray = loads.where(F.col("batch_id") == ids[-1]).withColumn("Close", F.lit(-1.0))
     (
         stray.select("Date", "Ticker", "Open", "High", "Low", "Close", "AdjClose", "Volume", "loaded_at", "batch_id")
+        .withColumn("bucket", ticker_bucket(F.col("Ticker")))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("bucket", "batch_id")
         .parquet(f"{scratch_dir}/deltas")
     )
     assert merged_table(spark, scratch_dir).where(F.col("Close") == -1.0).count() == 0
