@@ -240,11 +240,21 @@ def load_strict(spark: SparkSession, loads: DataFrame, out_dir: str) -> StrictLo
     status, reason, rows stored).  Which batches are internally valid is
     settled for all batches in one job; only the test against keys stored
     by earlier accepted batches must follow the batch order, one join per
-    batch, pruned to the batch's date range.
+    batch, pruned to the batch's date range.  The input is staged by batch
+    (``incoming/``) so each step reads one folder, not the whole input.
     """
     table_dir = f"{out_dir}/table"
     spark.createDataFrame([], _table_schema(loads)).write.mode("append").parquet(table_dir)
-    loads = with_batch_time(loads)
+    # The input is staged once, partitioned by batch, so each step of the
+    # loop reads only its own batch's folder.
+    (
+        with_batch_time(loads)
+        .select(*PRICE_COLUMNS, "loaded_at", "batch_id")
+        .write.mode("overwrite")
+        .partitionBy("batch_id")
+        .parquet(f"{out_dir}/incoming")
+    )
+    loads = spark.read.parquet(f"{out_dir}/incoming")
     classified = classify_load_rows(loads)
     per_batch = (
         classified.withColumn(
