@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result.
 
-    spark-submit -m barlytics <job> <data_dir> <out_path> [--format parquet|csv]
+    python -m barlytics <job> <data_dir> <out_path> [--format parquet|csv]
+    spark-submit --py-files barlytics.zip barlytics/__main__.py <job> <data_dir> <out_path>
     python -m barlytics --list
 
 The job reads its input tables from ``data_dir`` (Parquet files named after
