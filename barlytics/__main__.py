@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("out_path", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
     if args.list:
         for name, job in sorted(JOBS.items()):
@@ -33,7 +34,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, data_dir and out_path are required")
     if args.job not in JOBS:
         parser.error(f"unknown job {args.job!r}; see --list")
-    spark = SparkSession.builder.appName(f"barlytics-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"barlytics-{args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     result = JOBS[args.job](spark, args.data_dir)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
