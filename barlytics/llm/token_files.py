@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, part, part_at = word_ids(definition), TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
-            ids = [ids_of.encode(text.as_py()) + end for text in batch.column("text")]
+            ids = [x + end for x in ids_of.encode(batch.column("text").to_pylist())]
             ends = np.cumsum([len(x) for x in ids]) // ID_TYPE.itemsize
             words, word_end = simple8b.encode(np.frombuffer(b"".join(ids), ID_TYPE), ends)
             row = {"part": part, "part_at": part_at, "doc_id": batch.column("doc_id").to_pylist(), "n_tokens": np.diff(ends, prepend=0), "word_end": word_end, "packed": words.tobytes()}

@@ -6,36 +6,67 @@ repeat a lot; a table from word to ids saves most calls of the tokenizer.
 """
 
 import functools
+from array import array
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
+MARKS = ".,;:!?#$%&*"
+"""Marks that never join the letters before them in a token."""
+LONG_WORD = 64
+"""Longer words are not kept in the tables."""
 
 
-class WordIds(dict):
-    """From a word (UTF-8) to its ids as little-endian 32-bit integers.
+class WordIds:
+    """From words to their ids as little-endian 32-bit integers.
 
-    Filled as words turn up.  ``max_words`` bounds its memory: a full table
-    starts anew, which costs time but changes no result.
+    The table is filled as words turn up.  Words of letters with marks behind
+    them are put together from the ids of the lower-case letters and those of
+    the marks, which repeat more than the words do.  ``max_words`` bounds the
+    memory: a full table starts anew, which costs time but changes no result.
     """
 
-    def __init__(self, tokenizer: Tokenizer, max_words: int = 700_000):
-        super().__init__()
+    def __init__(self, tokenizer: Tokenizer, max_words: int = 1_000_000):
         self.tokenizer, self.max_words = tokenizer, max_words
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, ID_TYPE).tobytes()
-        if len(word) <= 64:
-            if len(self) >= self.max_words:
-                self.clear()
-            self[word] = ids
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """All ids of each text, packed; none for null."""
+        split = [text.encode().split() if text else [] for text in texts]
+        seen = set().union(*split)
+        if len(self.words) + len(seen) > self.max_words:
+            self.words.clear()
+        new = seen.difference(self.words)
+        self._add(new)
+        ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > LONG_WORD:
+                del self.words[word]
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        """All ids of ``text``, packed; none for null."""
-        return b"".join(map(self.__getitem__, text.encode().split())) if text else b""
+    def _add(self, words: set[bytes]) -> None:
+        cut = {word: _parts(word.decode()) for word in words}
+        if len(self.parts) + 2 * len(cut) > self.max_words:
+            self.parts = {"": b""}
+        new = list({part for both in cut.values() for part in both}.difference(self.parts))
+        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.parts[part] = array("I", encoding.ids).tobytes()
+        for word, (letters, marks) in cut.items():
+            self.words[word] = self.parts[letters] + self.parts[marks]
+        for part in new:
+            if len(part) > LONG_WORD:
+                del self.parts[part]
+
+
+def _parts(word: str) -> tuple[str, str]:
+    letters = word.rstrip(MARKS)
+    if not letters.isalpha():
+        return word, ""
+    return (letters.lower() if letters.isascii() else letters), word[len(letters) :]
 
 
 @functools.lru_cache(maxsize=2)
@@ -47,10 +78,10 @@ def word_ids(definition: str) -> WordIds:
 def read_tokenizer(path: str) -> str:
     """A tokenizer's JSON definition, read where the job starts, so that
     executors need no such file.  It must split at white space and take none
-    of it into its tokens."""
+    of it into its tokens, split letters from ``MARKS``, and ignore case."""
     definition = Path(path).read_text()
     probe = Tokenizer.from_str(definition)
-    apart = [i for word in ("some,", "words") for i in probe.encode(word, add_special_tokens=False).ids]
-    if probe.encode("some, \n words ", add_special_tokens=False).ids != apart:
-        raise ValueError(f"{path} does not encode white-space separated words on their own")
+    apart = [i for part in ("some", MARKS, "words") for i in probe.encode(part, add_special_tokens=False).ids]
+    if probe.encode(f"Some{MARKS} \n WORDS ", add_special_tokens=False).ids != apart:
+        raise ValueError(f"{path} does not encode lower-case words and marks on their own")
     return definition
