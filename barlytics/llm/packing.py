@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.storage import slices, stored
-from barlytics.llm.tokens import ID_TYPE, read_tokenizer, word_ids
+from barlytics.llm.tokens import read_tokenizer, word_ids
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -30,19 +30,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     doc_id and text are ignored.
     """
     definition = read_tokenizer(tokenizer_path)
-    end, size = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            rows = [
-                (doc, at // size, at // ID_TYPE.itemsize, len(ids[at : at + size]) // ID_TYPE.itemsize, zlib.crc32(ids[at : at + size]))
-                for doc, text_ids in zip(batch.column("doc_id").to_pylist(), word_ids(definition).encode(batch.column("text").to_pylist()), strict=True)
-                for ids in (text_ids + end,)
-                for at in range(0, len(ids), size)
-            ]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
+        for batch in slices(batches, "text", 8 << 20):
+            ids, ends = word_ids(definition).encode(batch.column("text"), end_id)
+            lengths = np.diff(ends, prepend=0)
+            pieces = -(-lengths // capacity)
+            doc = np.repeat(np.arange(len(ends)), pieces)
+            piece = np.arange(len(doc)) - (np.cumsum(pieces) - pieces)[doc]
+            length = np.minimum(capacity, lengths[doc] - piece * capacity)
+            first = (ends - lengths)[doc] + piece * capacity
+            sums = [zlib.crc32(ids[a : a + n]) for a, n in zip(first.tolist(), length.tolist(), strict=True)]
+            columns = [batch.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(piece * capacity), pa.array(length), pa.array(sums, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 

@@ -12,12 +12,15 @@ import os
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from barlytics.llm.storage import slices
+from barlytics.llm.tokens import distinct_words
 
 SPACE = "▁"
 """Stands for a space in the pieces of a vocabulary."""
@@ -31,7 +34,7 @@ class PieceCounts(dict):
     Filled as words turn up; ``max_words`` bounds the memory, not the result.
     """
 
-    def __init__(self, vocabulary: tuple[tuple[str, float], ...], max_words: int = 1_000_000):
+    def __init__(self, vocabulary: tuple[tuple[str, float], ...], max_words: int = 1_500_000):
         super().__init__()
         self.max_words = max_words
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
@@ -73,12 +76,15 @@ class PieceCounts(dict):
             unknown.append(lone)
         return counts[-1]
 
-    def count(self, text: str | None) -> int:
-        """Tokens of a whole text; 0 for null and empty ones."""
-        if not text:
-            return 0
-        words = text.replace(SPACE, " ").split(" ")
-        return sum(map(self.__getitem__, words[not words[0] :]))
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Tokens of each whole text; 0 for null and empty ones."""
+        # A first space is the one that the first word would get anyway.
+        plain = pc.replace_substring_regex(pc.replace_substring(pc.fill_null(texts, ""), SPACE, " "), r"\A ", "")
+        split = pc.split_pattern(plain, " ")
+        words, place, last_word = distinct_words(split)
+        counts = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        totals = np.diff(np.append(0, np.cumsum(counts[place]))[last_word], prepend=0)
+        return np.where(pc.equal(pc.fill_null(texts, ""), "").to_numpy(zero_copy_only=False), 0, totals)
 
 
 @functools.lru_cache(maxsize=2)
@@ -102,8 +108,7 @@ def count_tokens(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...]) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = piece_counts(vocabulary)
         for batch in slices(batches, "text"):
-            n = [counts.count(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64())], ["doc_id", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts.count(batch.column("text")))], ["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(count, "doc_id long, n_tokens long")
 

@@ -39,14 +39,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     Texts move once, to put them in order, and are encoded after that.
     """
     definition = read_tokenizer(tokenizer_path)
-    end = np.array([end_id], ID_TYPE).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, part, part_at = word_ids(definition), TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text"):
-            ids = [x + end for x in ids_of.encode(batch.column("text").to_pylist())]
-            ends = np.cumsum([len(x) for x in ids]) // ID_TYPE.itemsize
-            words, word_end = simple8b.encode(np.frombuffer(b"".join(ids), ID_TYPE), ends)
+        for batch in slices(batches, "text", 8 << 20):
+            ids, ends = ids_of.encode(batch.column("text"), end_id)
+            words, word_end = simple8b.encode(ids, ends)
             row = {"part": part, "part_at": part_at, "doc_id": batch.column("doc_id").to_pylist(), "n_tokens": np.diff(ends, prepend=0), "word_end": word_end, "packed": words.tobytes()}
             yield pa.RecordBatch.from_pylist([row], _arrow_blocks())
             part_at += int(ends[-1])

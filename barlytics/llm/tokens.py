@@ -1,72 +1,76 @@
-"""Whole texts to token ids, with each distinct word encoded once per worker.
+"""Whole texts to token ids, with repeated words encoded once per worker.
 
 The tokenizer splits at white space before it merges anything, so the ids of
 a text are the ids of its white-space separated words put together.  Words
-repeat a lot; a table from word to ids saves most calls of the tokenizer.
+repeat a lot, and a table of their ids saves most calls of the tokenizer.
 """
 
 import functools
 from array import array
-from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 MARKS = ".,;:!?#$%&*"
 """Marks that never join the letters before them in a token."""
 LONG_WORD = 64
-"""Longer words are not kept in the tables."""
+"""Longer words are not kept in the table."""
 
 
 class WordIds:
-    """From words to their ids as little-endian 32-bit integers.
+    """Encodes whole texts, a slice of a table at a time.
 
-    The table is filled as words turn up.  Words of letters with marks behind
-    them are put together from the ids of the lower-case letters and those of
-    the marks, which repeat more than the words do.  ``max_words`` bounds the
-    memory: a full table starts anew, which costs time but changes no result.
+    Arrow finds a slice's distinct words, and their ids stay in a table from
+    slice to slice.  ``max_words`` bounds the memory: a full table starts anew,
+    which costs time but changes no result.
     """
 
     def __init__(self, tokenizer: Tokenizer, max_words: int = 1_000_000):
         self.tokenizer, self.max_words = tokenizer, max_words
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """All ids of each text, packed; none for null."""
-        split = [text.encode().split() if text else [] for text in texts]
-        seen = set().union(*split)
-        if len(self.words) + len(seen) > self.max_words:
-            self.words.clear()
-        new = seen.difference(self.words)
-        self._add(new)
-        ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > LONG_WORD:
-                del self.words[word]
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each closed by ``end_id``, and where each
+        text ends among them.  A null text is ``end_id`` alone."""
+        words, place, last_word = distinct_words(pc.ascii_split_whitespace(_apart(pc.fill_null(texts, ""))))
+        ids = self._ids(words)
+        held = np.fromiter(map(len, ids), np.int64, len(ids)) // ID_TYPE.itemsize
+        first, table = np.cumsum(held) - held, np.frombuffer(b"".join(ids), ID_TYPE)
+        held, first = held[place], first[place]
+        ends = np.cumsum(held)
+        flat = table[np.repeat(first - (ends - held), held) + np.arange(ends[-1] if len(ends) else 0)]
+        text_ends = np.append(0, ends)[last_word]
+        return np.insert(flat, text_ends, end_id), text_ends + np.arange(1, len(text_ends) + 1)
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        if len(self.known) + len(words) > self.max_words:
+            self.known.clear()
+        ids = list(map(self.known.get, words))
+        new = [at for at, known in enumerate(ids) if known is None]
+        encodings = self.tokenizer.encode_batch_fast([words[at] for at in new], add_special_tokens=False)
+        for at, encoding in zip(new, encodings, strict=True):
+            ids[at] = array("I", encoding.ids).tobytes()
+            if len(words[at]) <= LONG_WORD:
+                self.known[words[at]] = ids[at]
         return ids
 
-    def _add(self, words: set[bytes]) -> None:
-        cut = {word: _parts(word.decode()) for word in words}
-        if len(self.parts) + 2 * len(cut) > self.max_words:
-            self.parts = {"": b""}
-        new = list({part for both in cut.values() for part in both}.difference(self.parts))
-        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.parts[part] = array("I", encoding.ids).tobytes()
-        for word, (letters, marks) in cut.items():
-            self.words[word] = self.parts[letters] + self.parts[marks]
-        for part in new:
-            if len(part) > LONG_WORD:
-                del self.parts[part]
-
-
-def _parts(word: str) -> tuple[str, str]:
-    letters = word.rstrip(MARKS)
-    if not letters.isalpha():
-        return word, ""
-    return (letters.lower() if letters.isascii() else letters), word[len(letters) :]
+
+def _apart(texts: pa.Array) -> pa.Array:
+    """Texts of the same ids with fewer distinct words: in lower case, marks
+    parted from the letters before them.  Special tokens keep their case."""
+    lower = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+    return pc.replace_substring_regex(lower, rf"(\pL)([{MARKS}])", r"\1 \2")
+
+
+def distinct_words(split: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of split texts, each word's place among those, and
+    for each text the number of words up to its end."""
+    coded = split.flatten().dictionary_encode()
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), np.cumsum(pc.list_value_length(split).to_numpy())
 
 
 @functools.lru_cache(maxsize=2)
