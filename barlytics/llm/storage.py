@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barlytics.session import run_folder
 
@@ -34,3 +35,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 <<
 
 def _views(values: pa.Array) -> Iterator[memoryview | None]:
     return (v.as_buffer() and memoryview(v.as_buffer()) if v.is_valid else None for v in values)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> pa.RecordBatch:
+    """Texts and labels of at most ``most`` documents, chosen and ordered by a
+    hash of their ids, for training a model.
+
+    Rows without an id, a text or a label are left out, as are repeated ids.
+    ``most`` bounds what is broadcast and what the driver holds.
+    """
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
+    place = F.xxhash64("doc_id")
+    chosen = known.select("doc_id", label, place.alias("place")).orderBy("place", "doc_id").limit(most)
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.col("text").cast("string"))
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("text", label, "place").toArrow()
+    rows = rows.sort_by([("place", "ascending"), ("text", "ascending")]).combine_chunks()
+    return pa.RecordBatch.from_arrays([rows.column(name).combine_chunks() if rows.num_rows else pa.array([], rows.schema.field(name).type) for name in ("text", label)], ["text", label])
