@@ -33,6 +33,8 @@ LEAST_OVERLAP = 0.8
 BANDS, ROWS = 32, 6
 """At an overlap of 0.8 all bands differ for 1 pair in 17,000."""
 PLACES = BANDS * ROWS
+BLOCK_ROWS = 400
+"""Members of a large band that are compared at a time with as many others."""
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -139,6 +141,55 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def _linked_in_blocks(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect whatever the members of each band connect.
+
+    A large band is dealt into blocks, and each two blocks are compared in one
+    task of bounded size.  Only connections leave it, at most one per document,
+    and never the pairs.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    dealt = members.select("band", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = dealt.select("band", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+    def connect(group: pa.Table) -> pa.Table:
+        ids, text = group["doc_id"].to_numpy(), group["text"].combine_chunks()
+        roots = connected(text if isinstance(text, pa.Array) else pa.concat_arrays(text.chunks))
+        return pa.table({"a": ids[roots], "b": ids}).filter(pa.array(roots != np.arange(len(ids))))
+
+    return dealt.join(texts, "doc_id").groupBy("band", "low", "high").applyInArrow(connect, "a long, b long")
+
+
+def connected(texts: pa.Array, columns: int = 8_192) -> np.ndarray:
+    """For each text the first one that chains of overlaps connect it with."""
+    text, hashes, times = shingles(texts)
+    # The second occurrence of a shingle is an item of its own, and so on: bags become sets.
+    item = np.repeat(np.arange(len(times)), times)
+    nth = np.arange(len(item)) - np.repeat(np.cumsum(times) - times, times)
+    text = text[item]
+    _, column, holders = np.unique(mixed(hashes[item] + STEP * nth.astype(np.uint64)), return_inverse=True, return_counts=True)
+    held = np.bincount(text, minlength=len(texts))
+    number = np.cumsum(holders > 1) - 1
+    common = holders[column] > 1
+    text, column = text[common], number[column[common]]
+    shared = np.zeros((len(texts), len(texts)), np.float32)
+    for start in range(0, int((holders > 1).sum()), columns):
+        here = (column >= start) & (column < start + columns)
+        holds = np.zeros((len(texts), columns), np.float32)
+        holds[text[here], column[here] - start] = 1
+        shared += holds @ holds.T
+    near = shared >= LEAST_OVERLAP * (held[:, None] + held - shared)
+    np.fill_diagonal(near, True)
+    root = np.arange(len(texts))
+    while True:
+        lower = np.where(near, root, len(root)).min(1) if len(root) else root
+        if (lower == root).all():
+            return root
+        root = lower
+
+
 def components(links: DataFrame) -> DataFrame:
     """id and root (smallest id) of everything that ``links`` (a, b) connect.
 
@@ -184,23 +235,29 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     # Each band's smallest member against all others: as many pairs as members.
     least = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     stars = members.join(least, "band").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
-    links = stored(_linked(stars, docs), "near_pairs")
-    roots = components(links)
+    roots = components(_linked(stars, docs))
 
     # Only where a band still holds several classes can a link be missing.
-    placed = members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    open_bands = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("doc_id").alias("tried")).where("low != high")
-    open_members = stored(placed.join(open_bands, "band").where("doc_id != tried").select("band", "doc_id", "root"), "open_bands")
-    other = open_members.select("band", F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
-    rest = open_members.withColumnRenamed("doc_id", "a").join(other, "band").where("a < b and root != root_b").select("a", "b").distinct()
-    more = stored(_linked(rest, docs), "near_pairs")
-    if not more.isEmpty():
-        roots = components(links.union(more))
+    open_members = _open_members(members, roots)
+    few = open_members.where(F.col("n") <= BLOCK_ROWS // 16)
+    other = few.select("band", F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
+    rest = few.withColumnRenamed("doc_id", "a").join(other, "band").where("a < b and root != root_b").select("a", "b").distinct()
+    found = _linked(rest, docs).union(_linked_in_blocks(open_members.where(F.col("n") > BLOCK_ROWS // 16), docs))
+    roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(found))
 
     of_copies = copies.join(roots, copies["first"] == roots["id"], "left").select("words", F.coalesce("root", "first").alias("class_id"))
     return signed.select("doc_id", "words").join(of_copies, "words").select("doc_id", "class_id")
 
 
+def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """band, doc_id, root and n of the ``n`` members of bands with several
+    classes, without each band's smallest, which all others have been compared
+    with."""
+    placed = members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    bands = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("doc_id").alias("tried"), F.count("*").alias("n")).where("low != high")
+    return stored(placed.join(bands, "band").where("doc_id != tried").select("band", "doc_id", "root", "n"), "open_bands")
+
+
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of all ``documents``."""
     return duplicate_classes(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -69,6 +69,14 @@ def test_chain_of_edits_is_one_class(spark):
     assert overlap(bag(rows[0][1]), bag(rows[-1][1])) < 0.8
 
 
+def test_large_bands_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_ROWS", 16)
+    rng = random.Random(11)
+    base = prose(rng, 120)
+    rows = [(i, " ".join(edited(rng, base, rng.randint(1, 6)))) for i in range(90)]
+    assert classes(spark, rows) == brute_classes(rows)
+
+
 def test_odd_tables(spark):
     assert classes(spark, []) == {}
     rows = [(1, "a b c d e f g", "x", 1), (1, "a b c d e f g", "x", 1), (None, "a b c d e f g", "y", 2), (3, "a b c d e f g", None, None)]
