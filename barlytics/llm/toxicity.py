@@ -10,7 +10,7 @@ have not seen.
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ OPENING = b" the quick brown fox jumps over the lazy dog and runs "
 short or too odd for zstandard to compress at all."""
 LEAST_DISTINCT = 5.0
 """Standard errors by which a word must be more frequent in toxic texts."""
+NO_HASH = np.uint64(0xFFFFFFFFFFFFFFFF)
 LEAST_SHARE = 0.01
 """Share of the toxic texts that must have such a word."""
 
@@ -40,35 +41,52 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
 
 
-def without_copies(texts: Texts, tries: int = 4) -> np.ndarray:
+def without_copies(texts: pa.Array, tries: int = 4) -> np.ndarray:
     """Which texts to learn from: of near copies, whose rare words would look
     frequent, only the first.  Copies are told by the smallest hash of their
     five-word windows, under several hash functions."""
+    smallest = np.concatenate([_smallest_hashes(simplified(joined(part)), tries) for part in _parts(texts)] or [np.empty((0, tries), np.uint64)])
+    first = np.ones(len(texts), bool)
+    for column in smallest.T:
+        _, where, which = np.unique(column, return_index=True, return_inverse=True)
+        first &= (where[which] == np.arange(len(texts))) | (column == NO_HASH)
+    return first
+
+
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts about a megabyte at a time, to bound the memory."""
+    return (part.column("text") for part in slices([pa.record_batch({"text": texts})], "text", 1 << 20))
+
+
+def _smallest_hashes(texts: Texts, tries: int) -> np.ndarray:
     words = runs(texts)
     at, hashes = word_windows(words, 5)
     text = words.text_of()[at]
-    first = np.ones(len(texts), bool)
+    smallest = np.full((tries, len(texts)), NO_HASH)
     for k in range(tries):
-        smallest = np.full(len(texts), np.iinfo(np.uint64).max)
-        np.minimum.at(smallest, text, mixed(hashes + np.uint64(k)))
-        _, where, which = np.unique(smallest, return_index=True, return_inverse=True)
-        first &= (where[which] == np.arange(len(texts))) | (np.bincount(text, minlength=len(texts)) == 0)
-    return first
+        np.minimum.at(smallest[k], text, mixed(hashes + np.uint64(k)))
+    return smallest.T
 
 
-def _word_counts(texts: Texts) -> Counter:
-    """In how many texts each word stands, with a space on either side."""
+def _word_counts(texts: pa.Array) -> Counter:
+    """In how many texts each word stands."""
     counts: Counter = Counter()
-    for first, last in zip(texts.bounds, texts.bounds[1:]):
-        counts.update(set(texts.data[first:last].tobytes().split()))
-    return Counter({b" " + word + b" ": times for word, times in counts.items()})
+    for part in map(simplified, map(joined, _parts(texts))):
+        for first, last in zip(part.bounds, part.bounds[1:]):
+            counts.update(set(part.data[first:last].tobytes().split()))
+    return counts
+
+
+def _spaced(words: Iterable[bytes]) -> bytes:
+    """The words with a space on either side, as they stand in a text."""
+    return b"".join(b" " + word + b" " for word in words)
 
 
 def trained_dictionaries(texts: pa.Array, toxic: np.ndarray, ordinary_words: int = 3_000) -> tuple[bytes, bytes]:
     """The ordinary and the toxic dictionary.  The words that tell most stand
     last, where zstandard refers to them in the fewest bits."""
-    first = without_copies(simplified(joined(texts)))
-    bad, good = (_word_counts(simplified(joined(texts.filter(pa.array(first & (toxic == mark)))))) for mark in (1, 0))
+    first = without_copies(texts)
+    bad, good = (_word_counts(texts.filter(pa.array(first & (toxic == mark)))) for mark in (1, 0))
     n_bad, n_good = (max(1, int((first & (toxic == mark)).sum())) for mark in (1, 0))
 
     def distinct(word: bytes) -> float:
@@ -77,9 +95,9 @@ def trained_dictionaries(texts: pa.Array, toxic: np.ndarray, ordinary_words: int
         return (bad[word] / n_bad - good[word] / n_good) / spread
 
     telling = {word: d for word, times in bad.items() if times > max(2, LEAST_SHARE * n_bad) and (d := distinct(word)) > LEAST_DISTINCT}
-    common = sorted(good.keys() - telling.keys(), key=lambda word: (-good[word], word))[:ordinary_words]
-    ordinary = b"".join(reversed(common)) + OPENING
-    return ordinary, b"".join(sorted(telling, key=lambda word: (telling[word], word))) + ordinary
+    often = sorted((-times, word) for word, times in good.items() if times > 1 and word not in telling)[:ordinary_words]
+    ordinary = _spaced(word for _, word in reversed(often)) + OPENING
+    return ordinary, _spaced(sorted(telling, key=lambda word: (telling[word], word))) + ordinary
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -96,7 +114,7 @@ def _windows(texts: Texts) -> tuple[bytes, bytes, np.ndarray]:
     held = np.diff(words.ends, prepend=0)
     in_text = np.arange(len(words.first)) - np.repeat(words.ends - held, held)
     opens = np.flatnonzero(in_text % WINDOW_WORDS == 0)
-    first, last = words.first[opens], words.last[np.append(opens[1:], len(words.first)) - 1]
+    first, last = words.first[opens], words.last[np.append(opens, len(words.first))[1:] - 1]
     # Each word keeps a space on either side, as in the dictionaries.
     spaced = Texts(np.append(texts.data, np.uint8(32)), texts.bounds)
     size = last - first
@@ -150,7 +168,9 @@ def trained(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     odd = np.arange(len(texts)) % 2 == 1
     ordinary, bad = trained_dictionaries(texts.filter(pa.array(~odd)), toxic[~odd])
     rest = texts.filter(pa.array(odd))
-    return ToxicityModel(ordinary, bad, logistic(ToxicityScorer(ordinary, bad).features(rest), toxic[odd]))
+    scorer = ToxicityScorer(ordinary, bad)
+    features = np.concatenate([scorer.features(part) for part in _parts(rest)] or [scorer.features(rest)])
+    return ToxicityModel(ordinary, bad, logistic(features, toxic[odd]))
 
 
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -166,7 +186,7 @@ def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, score double")
 
 
-def document_toxicity(spark: SparkSession, sf_dir: str, training_rows: int = 12_000, threshold: float = 0.3) -> DataFrame:
+def document_toxicity(spark: SparkSession, sf_dir: str, training_rows: int = 10_000, threshold: float = 0.3) -> DataFrame:
     """Toxicity of all ``documents``, learnt from at most ``training_rows``
     labelled ones; a fixed quarter of the ids is held out from learning."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
