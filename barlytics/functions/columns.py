@@ -51,14 +51,22 @@ def is_missing_text(c: Column) -> Column:
     return c.isNull() | (c == "") | F.lower(c).isin("n/a", "nan")
 
 
+def _decimal_text(text: Column) -> Column:
+    """The text if it is a plain decimal number.  A cast alone would also take
+    texts such as ``12d`` and ``Infinity``."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), text)
+
+
 def parse_number(text: Column) -> Column:
     """A decimal number from CSV text; empty, N/A, NaN or junk give NULL."""
-    return F.nanvl(text.try_cast("double"), F.lit(None).cast("double"))
+    return _decimal_text(text).try_cast("double")
 
 
 def parse_volume(text: Column) -> Column:
-    """The integer part of a numeric CSV field (``850618.0`` gives 850618)."""
-    return parse_number(text).try_cast("bigint")
+    """The integer part of a numeric CSV field (``850618.0`` gives 850618).
+
+    Read as a decimal, since a double is inexact from 2**53 on."""
+    return _decimal_text(text).try_cast("decimal(38,18)").try_cast("bigint")
 
 
 def normalize_ticker(c: Column) -> Column:

@@ -1,7 +1,7 @@
 """Every job by name: a function of (SparkSession, data folder) returning
 its result as a DataFrame."""
 
-from barlytics.plans import cleaning, downloads, exports, feed, incremental, loads, performance
+from barlytics.plans import cleaning, downloads, exports, fallback, feed, incremental, loads, performance
 from barlytics.streaming import feed as streaming
 
 JOBS = {
@@ -35,6 +35,7 @@ JOBS = {
     "approx_volatility_median": feed.approx_volatility_median,
     "max_drawdown": performance.max_drawdown,
     "crossover_performance": performance.crossover_performance,
+    "source_fallback": fallback.source_fallback,
     # Raw vendor files.
     "scan_raw_csv": cleaning.scan_raw_csv,
     "resolve_raw_headers": cleaning.resolve_raw_headers,

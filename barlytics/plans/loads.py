@@ -247,14 +247,10 @@ def load_strict(spark: SparkSession, loads: DataFrame, out_dir: str) -> StrictLo
     spark.createDataFrame([], _table_schema(loads)).write.mode("append").parquet(table_dir)
     # The input is staged once, partitioned by batch, so each step of the
     # loop reads only its own batch's folder.
-    (
-        with_batch_time(loads)
-        .select(*PRICE_COLUMNS, "loaded_at", "batch_id")
-        .write.mode("overwrite")
-        .partitionBy("batch_id")
-        .parquet(f"{out_dir}/incoming")
-    )
-    loads = spark.read.parquet(f"{out_dir}/incoming")
+    incoming = with_batch_time(loads).select(*PRICE_COLUMNS, "loaded_at", "batch_id")
+    incoming.write.mode("overwrite").partitionBy("batch_id").parquet(f"{out_dir}/incoming")
+    # A schema of its own, as batch ids in folder names would be read as INT.
+    loads = spark.read.schema(incoming.schema).parquet(f"{out_dir}/incoming")
     classified = classify_load_rows(loads)
     per_batch = (
         classified.withColumn(
@@ -339,7 +335,7 @@ def merged_table(spark: SparkSession, state_dir: str, buckets: list[int] | None
             "Date",
             "Ticker",
             *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS],
-            F.col("v.batch_id").alias("batch_id"),
+            F.col("v.batch_id").cast("bigint").alias("batch_id"),
         )
     )
 

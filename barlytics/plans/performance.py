@@ -5,7 +5,7 @@ is the previous row's state (a lag over the same window), and the per-ticker
 totals are one aggregation keyed by ticker over one row per trading day.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlytics.operators.indicators import ticker_window
@@ -41,12 +41,14 @@ def strategy_returns(signals: DataFrame) -> DataFrame:
     state, next to buy-and-hold over the same rows.
 
     A day's position is the previous row's state, so a signal is acted on
-    the next trading day.  Returns compound as exp(sum(log(1 + r))); days
-    with a NULL return (a ticker's first row, a zero previous close) count
-    as flat.
+    the next trading day.  A day's return is taken from the last close above
+    zero before it.  Rows without such a close, or whose own close is zero or
+    NULL, count as flat.  Returns compound as exp(sum(log(1 + r))).
     """
     held = F.lag("SignalFlag").over(ticker_window()) == "BUY"
-    r = F.coalesce(F.col("DailyReturn"), F.lit(0.0))
+    traded = F.when(F.col("Close") > 0, F.col("Close"))
+    before = F.last(traded, ignorenulls=True).over(ticker_window().rowsBetween(Window.unboundedPreceding, -1))
+    r = F.coalesce(traded / before - 1, F.lit(0.0))
     days = signals.select(
         "Ticker", F.coalesce(held, F.lit(False)).alias("held"), r.alias("r")
     )

@@ -17,7 +17,8 @@ FROM d GROUP BY Ticker
 CROSSOVER_PERFORMANCE_SQL = f"""
 WITH s AS ({TRADING_SIGNALS_SQL}),
 p AS (
-  SELECT Ticker, coalesce(DailyReturn, 0.0) AS r,
+  SELECT Ticker, coalesce(CASE WHEN Close > 0 THEN Close END / last_value(CASE WHEN Close > 0 THEN Close END IGNORE NULLS)
+           OVER (PARTITION BY Ticker ORDER BY Date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1, 0.0) AS r,
          coalesce(lag(SignalFlag) OVER (PARTITION BY Ticker ORDER BY Date) = 'BUY', false) AS held
   FROM s)
 SELECT Ticker, count(*) AS days, count(*) FILTER (WHERE held) AS days_held,

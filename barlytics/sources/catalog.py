@@ -140,21 +140,24 @@ def first_available_source(
 ) -> tuple[str, DataFrame]:
     """The first source that can be read, as (name, signals).
 
-    ``readers`` are (name, read, skip_if_empty) in order of preference; a
-    source is skipped when reading fails, and also when it is empty if so
-    flagged (the database); the failure is logged with its reason.  A source
+    ``readers`` are (name, read, is_database) in order of preference.  A
+    database is skipped when it cannot be read or holds no rows, a file source
+    only when it is missing: a damaged one raises, so that nobody is shown
+    older data without notice.  A source
     holding only prices (no ``DailyReturn``) gets the signals computed.
     Raises when no source can be read.
     """
     reasons = []
-    for name, read, skip_if_empty in readers:
+    for name, read, is_database in readers:
         try:
             df = read()
-            if skip_if_empty and df.isEmpty():
+            if is_database and df.isEmpty():
                 reasons.append(f"{name}: empty")
                 log.info("source %s skipped: empty", name)
                 continue
         except Exception as err:
+            if not is_database and "PATH_NOT_FOUND" not in str(err):
+                raise
             reasons.append(f"{name}: {type(err).__name__}")
             log.info("source %s skipped: %s", name, err)
             continue

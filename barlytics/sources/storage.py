@@ -12,7 +12,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barlytics.schema import PRICES
 from barlytics.session import run_folder
@@ -20,16 +21,23 @@ from barlytics.session import run_folder
 log = logging.getLogger("barlytics")
 
 
-def write_master_csv(prices: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the prices as CSV, ordered by Ticker then Date."""
+def write_master_csv(prices: DataFrame, path: str) -> int:
+    """Overwrite ``path`` with the prices as CSV, ordered by Ticker then Date.
+
+    Returns the number of rows written.  They are counted after the sort,
+    which reads its input twice.
+    """
+    written = Observation()
     (
         prices.select(*PRICES.fieldNames())
         .orderBy("Ticker", "Date")
+        .observe(written, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+    return int(written.get["rows"])
 
 
 def read_master_csv(spark: SparkSession, path: str) -> DataFrame:
