@@ -1,7 +1,8 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on
-ordinary and toxic text.  A text is cut into windows of a few words, and both
+Two zstandard dictionaries are made, one of ordinary words and one that also
+has the words and word beginnings that mark toxic texts.  Beginnings stand for
+words that take many forms, each of them rare.  A text is cut into windows of a few words, and both
 compress each of them.  Where toxic language stands, the toxic dictionary
 saves bytes that the other does not.  How many windows save how much gives a
 score, through thresholds and weights calibrated on texts that the dictionaries
@@ -9,8 +10,10 @@ have not seen.
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -28,11 +31,13 @@ SAVINGS = (1, 3, 5, 7)
 OPENING = b" the quick brown fox jumps over the lazy dog and runs "
 """Put before each window.  Both dictionaries hold it, so that no window is too
 short or too odd for zstandard to compress at all."""
-LEAST_DISTINCT = 5.0
-"""Standard errors by which a word must be more frequent in toxic texts."""
+CUT_OFFS = ((5.0, 0.01), (5.0, 0.03), (7.0, 0.01), (7.0, 0.03))
+"""Standard errors by which a word or beginning must be more frequent in toxic
+texts, and the share of the toxic texts that must have it.  Texts that the
+dictionaries have not seen decide between the pairs."""
+BEGINNING_BYTES = range(5, 13)
+"""Sizes of the word beginnings that are compared; zstandard refers to no less."""
 NO_HASH = np.uint64(0xFFFFFFFFFFFFFFFF)
-LEAST_SHARE = 0.01
-"""Share of the toxic texts that must have such a word."""
 
 
 class ToxicityModel(NamedTuple):
@@ -68,13 +73,17 @@ def _smallest_hashes(texts: Texts, tries: int) -> np.ndarray:
     return smallest.T
 
 
-def _word_counts(texts: pa.Array) -> Counter:
-    """In how many texts each word stands."""
-    counts: Counter = Counter()
+def _words(texts: pa.Array) -> Iterator[set[bytes]]:
+    """The distinct words of each text."""
     for part in map(simplified, map(joined, _parts(texts))):
         for first, last in zip(part.bounds, part.bounds[1:]):
-            counts.update(set(part.data[first:last].tobytes().split()))
-    return counts
+            yield set(part.data[first:last].tobytes().split())
+
+
+def _marks(words: set[bytes]) -> set[bytes]:
+    """The words with a space on either side, and their beginnings with one
+    before them."""
+    return {b" " + word + b" " for word in words} | {b" " + word[:size] for word in words for size in BEGINNING_BYTES if size < len(word)}
 
 
 def _spaced(words: Iterable[bytes]) -> bytes:
@@ -82,22 +91,34 @@ def _spaced(words: Iterable[bytes]) -> bytes:
     return b"".join(b" " + word + b" " for word in words)
 
 
-def trained_dictionaries(texts: pa.Array, toxic: np.ndarray, ordinary_words: int = 3_000) -> tuple[bytes, bytes]:
-    """The ordinary and the toxic dictionary.  The words that tell most stand
-    last, where zstandard refers to them in the fewest bits."""
+def trained_dictionaries(texts: pa.Array, toxic: np.ndarray, ordinary_words: int = 3_000) -> list[tuple[bytes, bytes]]:
+    """The ordinary and the toxic dictionary under each of ``CUT_OFFS``.  The
+    marks that tell most stand last, where zstandard refers to them in the
+    fewest bits."""
     first = without_copies(texts)
-    bad, good = (_word_counts(texts.filter(pa.array(first & (toxic == mark)))) for mark in (1, 0))
-    n_bad, n_good = (max(1, int((first & (toxic == mark)).sum())) for mark in (1, 0))
-
-    def distinct(word: bytes) -> float:
-        both = (bad[word] + good[word]) / (n_bad + n_good)
+    bad_texts, good_texts = (texts.filter(pa.array(first & (toxic == mark))) for mark in (1, 0))
+    n_bad, n_good = max(1, len(bad_texts)), max(1, len(good_texts))
+    bad = {mark: times for mark, times in Counter(chain.from_iterable(map(_marks, _words(bad_texts)))).items() if times > 2}
+    good = Counter(chain.from_iterable(_marks(words) & bad.keys() for words in _words(good_texts)))
+    often = sorted((-times, word) for word, times in Counter(chain.from_iterable(_words(good_texts))).items() if times > 1)
+
+    def distinct(mark: bytes) -> float:
+        both = (bad[mark] + good[mark]) / (n_bad + n_good)
         spread = math.sqrt(both * (1 - both) * (1 / n_bad + 1 / n_good)) or 1.0
-        return (bad[word] / n_bad - good[word] / n_good) / spread
-
-    telling = {word: d for word, times in bad.items() if times > max(2, LEAST_SHARE * n_bad) and (d := distinct(word)) > LEAST_DISTINCT}
-    often = sorted((-times, word) for word, times in good.items() if times > 1 and word not in telling)[:ordinary_words]
-    ordinary = _spaced(word for _, word in reversed(often)) + OPENING
-    return ordinary, _spaced(sorted(telling, key=lambda word: (telling[word], word))) + ordinary
+        return (bad[mark] / n_bad - good[mark] / n_good) / spread
+
+    ranked = sorted((distinct(mark), mark) for mark in bad)
+    found = []
+    for least_distinct, least_share in CUT_OFFS:
+        telling = [mark for d, mark in ranked if d > least_distinct and bad[mark] > least_share * n_bad]
+        held = b""
+        for mark in sorted(telling, key=len, reverse=True):  # what a longer mark holds needs no place of its own
+            held += mark + b"\n" if mark not in held else b""
+        kept = set(held.split(b"\n"))
+        toxic_words = re.compile(b"|".join(re.escape(mark.strip()) for mark in telling) or b"(?!)")
+        ordinary = _spaced(reversed(list(islice((word for _, word in often if not toxic_words.search(word)), ordinary_words)))) + OPENING
+        found.append((ordinary, b"".join(mark.rstrip() + b" " for mark in telling if mark in kept) + ordinary))
+    return list(dict.fromkeys(found))
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -163,14 +184,26 @@ def logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0, ste
     return weights
 
 
+def left_out_loss(features: np.ndarray, labels: np.ndarray, folds: int = 4) -> float:
+    """Log loss of a logistic regression on rows left out of its fit."""
+    fold, loss = np.arange(len(labels)) % folds, 0.0
+    for k in range(folds):
+        total = features[fold == k] @ logistic(features[fold != k], labels[fold != k])
+        loss += np.logaddexp(0, np.where(labels[fold == k] == 1, -total, total)).sum()
+    return loss
+
+
 def trained(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Dictionaries from every other text, weights from the rest."""
+    """Dictionaries from every other text, cut-offs and weights from the rest."""
     odd = np.arange(len(texts)) % 2 == 1
-    ordinary, bad = trained_dictionaries(texts.filter(pa.array(~odd)), toxic[~odd])
-    rest = texts.filter(pa.array(odd))
-    scorer = ToxicityScorer(ordinary, bad)
-    features = np.concatenate([scorer.features(part) for part in _parts(rest)] or [scorer.features(rest)])
-    return ToxicityModel(ordinary, bad, logistic(features, toxic[odd]))
+    rest, best = texts.filter(pa.array(odd)), None
+    for ordinary, bad in trained_dictionaries(texts.filter(pa.array(~odd)), toxic[~odd]):
+        scorer = ToxicityScorer(ordinary, bad)
+        features = np.concatenate([scorer.features(part) for part in _parts(rest)] or [scorer.features(rest)])
+        loss = left_out_loss(features, toxic[odd])
+        if best is None or loss < best[0]:
+            best = loss, ToxicityModel(ordinary, bad, logistic(features, toxic[odd]))
+    return best[1]
 
 
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:

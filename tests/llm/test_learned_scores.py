@@ -25,6 +25,22 @@ def test_toxic_texts_score_higher():
     assert ((total > 0) == toxic[600:]).mean() > 0.97
 
 
+def test_toxic_words_of_many_forms_are_learnt():
+    # Made-up insults of a small language: one stem, and hardly a form twice.
+    rng = random.Random(6)
+    common = prose(rng, 300)
+    texts, toxic = [], np.array([k % 11 == 0 for k in range(1_200)], int)
+    for bad in toxic:
+        words = rng.choices(common, k=rng.randint(40, 300))
+        for at in rng.sample(range(len(words)), len(words) // 10 if bad else 0):
+            words[at] = "grumblefack" + "".join(rng.choices("klmnopqrst", k=5))
+        texts.append(" ".join(words))
+    model = tx.trained(pa.array(texts[:800]), toxic[:800])
+    total = tx.ToxicityScorer(model.ordinary, model.toxic).features(pa.array(texts[800:])) @ model.weights
+    assert (total > 0)[toxic[800:] == 1].mean() > 0.95
+    assert (total > 0)[toxic[800:] == 0].mean() < 0.02
+
+
 def test_toxicity_of_odd_rows(spark):
     model = tx.trained(pa.array(["a b c"] * 8 + [""] * 2), np.array([0, 1] * 5))
     rows = [(1, None, "x"), (1, None, "x"), (2, "", "x"), (3, "word " * 50_000, "x"), (None, "a", None)]
