@@ -26,6 +26,8 @@ SPACE = "▁"
 """Stands for a space in the pieces of a vocabulary."""
 UNKNOWN_PENALTY = 10.0
 """An unknown character scores this much less than the lowest piece."""
+BYTE_PIECES = frozenset(f"<0x{byte:02X}>" for byte in range(256))
+"""A vocabulary with these writes an unknown character as its UTF-8 bytes."""
 
 
 class PieceCounts(dict):
@@ -39,8 +41,9 @@ class PieceCounts(dict):
         self.max_words = max_words
         self.unknown = min(score for _, score in vocabulary) - UNKNOWN_PENALTY
         self.pieces = ahocorasick.Automaton()
+        self.by_bytes = BYTE_PIECES <= {piece for piece, _ in vocabulary}
         for piece, score in vocabulary:
-            if piece:
+            if piece and piece not in BYTE_PIECES:
                 self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
 
@@ -53,8 +56,9 @@ class PieceCounts(dict):
         return count
 
     def solve(self, word: str) -> int:
-        """Tokens of one word.  Of equal scores the longest last piece wins; a
-        run of unknown characters is one token."""
+        """Tokens of one word.  Of equal scores the longest last piece wins.
+        An unknown character is as many tokens as it has bytes; without pieces
+        for bytes, a run of unknown characters is one token."""
         scores, counts, unknown = [0.0], [0], [False]
         found = self.pieces.iter(word)
         end, piece = next(found, (len(word), None))
@@ -70,7 +74,8 @@ class PieceCounts(dict):
                 end, piece = next(found, (len(word), None))
             lone = False
             if not single and (best is None or self.unknown + scores[at] > best):
-                best, count, lone = self.unknown + scores[at], counts[at] + (not unknown[at]), True
+                added = len(word[at].encode()) if self.by_bytes else not unknown[at]
+                best, count, lone = self.unknown + scores[at], counts[at] + added, True
             scores.append(best)
             counts.append(count)
             unknown.append(lone)

@@ -11,6 +11,7 @@ from array import array
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from barlytics.llm import decontamination, packing, sharding, simple8b, token_counts, token_files
@@ -92,6 +93,13 @@ def test_token_counts_are_of_the_best_pieces():
         assert counts.solve("▁" + word) == best("▁" + word)[1]
 
 
+def test_unknown_characters_count_by_their_bytes():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = token_counts.PieceCounts(token_counts.ranked_vocabulary(path))
+    texts = ["\n\n\n", "\U00012000\U00012001"]
+    assert counts.count(pa.array(texts)).tolist() == [len(SentencePieceProcessor(model_file=path).encode(t)) for t in texts] == [4, 9]
+
+
 def test_shards_are_near_equal_and_maps_are_edited(spark):
     rng = random.Random(5)
     docs = spark.createDataFrame([(i, rng.choice([None, "é" * rng.randint(0, 300)]), 0) for i in range(4_000)], "doc_id long, text string, shard int")
