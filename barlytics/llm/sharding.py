@@ -30,9 +30,12 @@ def slotted(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     )
 
 
-def slot_sizes(rows: DataFrame) -> DataFrame:
-    """Bytes and rows of each virtual slot in use."""
-    return rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+def slot_sizes(rows: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """Bytes and rows of every virtual slot, 0 where it is empty, so that a map
+    made from them also places later records."""
+    used = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+    every = rows.sparkSession.range(slots).select(F.col("id").cast("int").alias("virtual_slot"))
+    return every.join(used, "virtual_slot", "left").fillna(0, ["bytes", "rows"])
 
 
 def balanced_map(sizes: DataFrame, shards: int, current: DataFrame | None = None) -> DataFrame:
@@ -41,7 +44,8 @@ def balanced_map(sizes: DataFrame, shards: int, current: DataFrame | None = None
 
     ``current`` is the map to edit: each of its shards keeps slots up to its
     share of all bytes, and only the rest moves.  Without it, every slot is
-    placed anew.  Slots are placed largest first, each in the emptiest shard.
+    placed anew.  Slots are placed largest first, each in the emptiest shard,
+    and empty slots in turn, so that what they will hold is spread as well.
     There is one row per slot, so all of this is a few thousand rows however
     large the records are.
     """
@@ -65,9 +69,10 @@ def balanced_map(sizes: DataFrame, shards: int, current: DataFrame | None = None
 
 
 def _place(state: Column, slot: Column) -> Column:
-    """Put a slot without a shard where the fewest bytes are held."""
+    """Put a slot without a shard where the fewest bytes are held, or an empty
+    one in the next shard in turn."""
     held = state["held"]
-    emptiest = (F.array_position(held, F.array_min(held)) - 1).cast("int")
+    emptiest = F.when(slot["less"] == 0, F.size(state["shards"]) % F.size(held)).otherwise(F.array_position(held, F.array_min(held)) - 1).cast("int")
     moved = F.transform(held, lambda n, shard: n + F.when(slot["shard"].isNull() & (shard == emptiest), -slot["less"]).otherwise(0))
     return F.struct(moved.alias("held"), F.concat(state["shards"], F.array(F.coalesce(slot["shard"], emptiest))).alias("shards"))
 
@@ -85,12 +90,16 @@ def sharded(rows: DataFrame, sizes: DataFrame, slot_map: DataFrame) -> DataFrame
 
 
 def document_shards(spark: SparkSession, sf_dir: str, shards: int = 40) -> DataFrame:
-    """All ``documents`` in shards of near equal bytes."""
+    """All ``documents`` in shards of near equal bytes, and the shard of each
+    once the map is edited for one shard more."""
     rows = slotted(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     folder = run_folder(spark, "slot_map")
-    sizes_path, map_path = f"{folder}/sizes", f"{folder}/map/version=1"
+    sizes_path, map_path, grown_path = f"{folder}/sizes", f"{folder}/map/version=1", f"{folder}/map/version=2"
     slot_sizes(rows).coalesce(1).write.parquet(sizes_path)
     sizes = spark.read.parquet(sizes_path)
     balanced_map(sizes, shards).drop("version").coalesce(1).write.parquet(map_path)
-    placed = sharded(rows, sizes, spark.read.parquet(map_path))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+    slot_map = spark.read.parquet(map_path)
+    balanced_map(sizes, shards + 1, slot_map.withColumn("version", F.lit(1))).drop("version").coalesce(1).write.parquet(grown_path)
+    grown = spark.read.parquet(grown_path).withColumnRenamed("shard", "grown_shard")
+    placed = sharded(rows, sizes, slot_map).join(F.broadcast(grown), "virtual_slot")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", "grown_shard", "virtual_slot")

@@ -100,6 +100,16 @@ def test_unknown_characters_count_by_their_bytes():
     assert counts.count(pa.array(texts)).tolist() == [len(SentencePieceProcessor(model_file=path).encode(t)) for t in texts] == [4, 9]
 
 
+def test_a_stored_map_places_later_records(spark):
+    row = "doc_id long, text string"
+    sizes = sharding.slot_sizes(sharding.slotted(spark.createDataFrame([(i, "first") for i in range(50)], row), 256), 256)
+    slot_map = sharding.balanced_map(sizes, 4).cache()
+    later = sharding.slotted(spark.createDataFrame([(i, "later") for i in range(50, 2_050)], row), 256)
+    placed = sharding.sharded(later, sharding.slot_sizes(later, 256), slot_map).groupBy("shard").count().collect()
+    assert slot_map.count() == 256 and sum(r["count"] for r in placed) == 2_000
+    assert len(placed) == 4 and max(r["count"] for r in placed) < 1.5 * min(r["count"] for r in placed)
+
+
 def test_shards_are_near_equal_and_maps_are_edited(spark):
     rng = random.Random(5)
     docs = spark.createDataFrame([(i, rng.choice([None, "é" * rng.randint(0, 300)]), 0) for i in range(4_000)], "doc_id long, text string, shard int")
