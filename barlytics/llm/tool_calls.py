@@ -11,7 +11,10 @@ conversation is spread like many short ones.
 """
 
 import json
+import math
+import re
 from collections.abc import Iterator
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,31 +30,119 @@ LINES = "conv_id long, turn long, depth int, part int, call_id string, problem s
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
+SINGLE, LISTED, NAMED = {"items", "additionalProperties", "not"}, {"anyOf", "oneOf", "allOf"}, {"properties", "$defs", "definitions"}
+"""Keywords that hold one schema, a list of schemas, and schemas by name."""
+CHECKED = {
+    "type", "enum", "const", "minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum", "multipleOf", "minLength", "maxLength", "pattern",
+    "minItems", "maxItems", "uniqueItems", "required", "minProperties", "maxProperties", "$ref",
+}
+REMARKS = {"title", "description", "default", "examples", "format", "deprecated", "readOnly", "writeOnly", "$schema", "$id", "$comment"}
+"""Keywords that restrict nothing."""
+
+
 def fault(value: object, schema: dict, at: str = "arguments") -> str | None:
     """The first place where ``value`` breaks the JSON Schema, or None.
 
-    Knows type, enum, minimum, maximum, required, properties,
-    additionalProperties (false) and items.  A ``$result:`` reference stands
-    for a value that is not known yet and fits everywhere.
+    A schema with a keyword that is not known here is itself a fault.  A
+    ``$result:`` reference stands for a value that is not known yet and fits
+    everywhere.
     """
-    if isinstance(value, str) and value.startswith("$result:"):
+    try:
+        return _unsupported(schema, schema) or _fault(value, schema, at, schema)
+    except RecursionError:
+        return f"{at} or the schema is nested too deeply"
+    except (AttributeError, TypeError, ZeroDivisionError):
+        return "the schema has a keyword with a value of the wrong type"
+
+
+def _unsupported(schema: object, root: object) -> str | None:
+    """What in the schema, or in one inside it, cannot be checked."""
+    if isinstance(schema, bool):
+        return None
+    if not isinstance(schema, dict):
+        return "the schema has a part that is no schema"
+    if unknown := sorted(schema.keys() - CHECKED - REMARKS - SINGLE - LISTED - NAMED):
+        return f"the schema has an unsupported {unknown[0]}"
+    if unknown := [kind for kind in _kinds(schema) if kind not in TYPES]:
+        return f"the schema has an unsupported type {unknown[0]}"
+    try:
+        re.compile(schema.get("pattern", ""))
+        _referred(schema.get("$ref", "#"), root)
+    except (re.error, LookupError, TypeError):
+        return "the schema has an unsupported pattern or $ref"
+    inner = [schema[k] for k in SINGLE & schema.keys()] + [s for k in sorted(LISTED & schema.keys()) for s in schema[k]]
+    inner += [s for k in sorted(NAMED & schema.keys()) for s in schema[k].values()]
+    return next((f for s in inner if (f := _unsupported(s, root))), None)
+
+
+def _kinds(schema: dict) -> list[str]:
+    kinds = schema.get("type", [])
+    return [kinds] if isinstance(kinds, str) else kinds
+
+
+def _referred(path: str, root: object) -> object:
+    """The schema inside ``root`` that a ``$ref`` such as #/$defs/name means."""
+    start, *names = path.split("/")
+    if start != "#":
+        raise LookupError(path)
+    for name in names:
+        name = name.replace("~1", "/").replace("~0", "~")
+        root = root[int(name) if isinstance(root, list) and name.isdigit() else name]
+    return root
+
+
+def _is(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
+def _same(a: object, b: object) -> bool:
+    return a == b and isinstance(a, bool) == isinstance(b, bool)
+
+
+def _fault(value: object, schema: dict | bool, at: str, root: dict) -> str | None:
+    if isinstance(value, str) and value.startswith("$result:") or schema is True:
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at} is not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+    if schema is False:
+        return f"{at} is not allowed"
+    kinds = _kinds(schema)
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return f"{at} is not of type {' or '.join(kinds)}"
+    if "enum" in schema and not any(_same(value, other) for other in schema["enum"]) or "const" in schema and not _same(value, schema["const"]):
         return f"{at} is not one of the allowed values"
-    if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
-        return f"{at} is out of range"
+    if "$ref" in schema and (f := _fault(value, _referred(schema["$ref"], root), at, root)):
+        return f
+    if f := next((f for other in schema.get("allOf", []) if (f := _fault(value, other, at, root))), None):
+        return f
+    known = '"$result:' not in json.dumps(value)
+    fits = {k: sum(_fault(value, other, at, root) is None for other in schema[k]) for k in ("anyOf", "oneOf") if k in schema}
+    if 0 in fits.values() or known and fits.get("oneOf", 1) > 1:
+        return f"{at} fits {'none' if 0 in fits.values() else 'several'} of the schemas to choose from"
+    if "not" in schema and known and _fault(value, schema["not"], at, root) is None:
+        return f"{at} fits a schema that it must not fit"
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        low, high = schema.get("exclusiveMinimum", -math.inf), schema.get("exclusiveMaximum", math.inf)
+        if not (schema.get("minimum", value) <= value <= schema.get("maximum", value) and low < value < high):
+            return f"{at} is out of range"
+        if "multipleOf" in schema and Fraction(str(value)) % Fraction(str(schema["multipleOf"])):
+            return f"{at} is not a multiple of {schema['multipleOf']}"
+    for kind, least, most in ((str, "minLength", "maxLength"), (list, "minItems", "maxItems"), (dict, "minProperties", "maxProperties")):
+        if isinstance(value, kind) and not schema.get(least, 0) <= len(value) <= schema.get(most, math.inf):
+            return f"{at} is too {'short' if len(value) < schema.get(least, 0) else 'long'}"
+    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
+        return f"{at} does not match the pattern"
     if isinstance(value, list):
-        return next((f for n, item in enumerate(value) if (f := fault(item, schema.get("items", {}), f"{at}[{n}]"))), None)
+        if schema.get("uniqueItems") and known and len(set(map(canonical, value))) < len(value):
+            return f"{at} has an item twice"
+        return next((f for n, item in enumerate(value) if (f := _fault(item, schema.get("items", True), f"{at}[{n}]", root))), None)
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        named, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         if missing := [name for name in schema.get("required", []) if name not in value]:
             return f"{at} lacks {missing[0]}"
-        if schema.get("additionalProperties") is False and (extra := sorted(value.keys() - known.keys())):
+        if others is False and (extra := sorted(value.keys() - named.keys())):
             return f"{at} has an unknown {extra[0]}"
-        return next((f for name in sorted(value) if (f := fault(value[name], known.get(name, {}), f"{at}.{name}"))), None)
+        return next((f for name in sorted(value) if (f := _fault(value[name], named.get(name, others), f"{at}.{name}", root))), None)
     return None
 
 

@@ -48,3 +48,21 @@ def test_schema_faults():
     assert fault({"b": True}, schema) == "arguments.b is not of type number"
     assert fault({"c": 1}, schema) == "arguments has an unknown c"
     assert canonical({"b": 1, "a": "é"}) == '{"a":"é","b":1}'
+
+
+def test_every_keyword_is_checked_or_reported():
+    assert fault(None, {"type": ["string", "null"]}) is None
+    assert fault(1, {"type": ["string", "null"]}) == "arguments is not of type string or null"
+    word = {"$defs": {"word": {"type": "string", "maxLength": 3}}, "properties": {"a": {"$ref": "#/$defs/word"}}}
+    assert fault({"a": "abc"}, word) is None and fault({"a": "abcd"}, word) == "arguments.a is too long"
+    breaches = [
+        ("b", {"pattern": "^a"}), ("", {"minLength": 1}), ([1, 2], {"maxItems": 1}), (True, {"const": 1}), (1, {"anyOf": [{"type": "string"}, {"minimum": 2}]}),
+        (1, {"oneOf": [{"minimum": 0}, {"minimum": 1}]}), (1, {"not": {"type": "integer"}}), (1, {"exclusiveMinimum": 1}), (0.35, {"multipleOf": 0.1}),
+        ([1, 1], {"uniqueItems": True}), ({"a": 1}, {"additionalProperties": {"type": "string"}}), (1, {"allOf": [{"maximum": 0}]}),
+    ]
+    assert [schema for value, schema in breaches if fault(value, schema) is None] == []
+    assert fault({}, {"properties": {"a": {"contains": {}}}}) == "the schema has an unsupported contains"
+    assert fault(1, {"type": "text"}) == "the schema has an unsupported type text"
+    assert fault(1, {"$ref": "#"}) == "arguments or the schema is nested too deeply"
+    assert fault({}, {"properties": None}) == "the schema has a keyword with a value of the wrong type"
+    assert fault(1e300, {"multipleOf": 0.1}) is None
