@@ -14,6 +14,7 @@ are worked out when a text first needs them, and kept.
 import base64
 import codecs
 import functools
+import marshal
 import os
 from array import array
 from collections.abc import Iterable, Iterator
@@ -29,28 +30,14 @@ from barlytics.llm.storage import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the vocabulary's texts were cut into pieces before merging."""
-MAX_STATES, MAX_PIECES = 300_000, 500_000
-"""States and encoded pieces that a worker keeps, in some 400 MB.  It starts
+MAX_STATES, MAX_PIECES = 300_000, 100_000
+"""States and encoded pieces that a worker keeps, in some 200 MB.  It starts
 anew when they are full, which costs time but changes no id."""
 LONG_PIECE = 64
 """Longer pieces are encoded each time."""
 IDS_AT_ONCE = 1 << 16
 
 
-class State(dict):
-    """For each byte the next state and the tokens that are certain by then."""
-
-    __slots__ = ("machine", "rows", "rest")
-
-    def __init__(self, machine: "Transducer", rows: tuple, rest: tuple[int, ...]):
-        self.machine, self.rows = machine, rows
-        self.rest = rest  # the tokens still to come if the piece ends here
-
-    def __missing__(self, byte: int) -> tuple["State", tuple[int, ...]]:
-        step = self[byte] = self.machine.step(self.rows, byte)
-        return step
-
-
 class Transducer(dict):
     """The ids of pieces of text, as little-endian 32-bit integers.
 
@@ -65,44 +52,53 @@ class Transducer(dict):
         self._restart()
 
     def _restart(self) -> None:
-        self.states: dict[tuple, State] = {}
         self.pairs: dict[tuple, bool] = {}
         # A row: its last token, the bytes after it, and its tokens that are not out yet.
-        self.start = State(self, ((None, b"", ()),), ())
+        self.rows = [_packed([(None, b"", ())])]
+        self.states = {self.rows[0]: 0}
+        self.steps: dict[int, int] = {}
+        """By state and byte the next state, or its complement if tokens go out."""
+        self.out: dict[int, tuple[int, ...]] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self.states) > MAX_STATES:
+        if len(self.rows) > MAX_STATES:
             self._restart()
-        tokens, state = [], self.start
+        tokens, state, steps = [], 0, self.steps
         for byte in piece.encode():
-            state, certain = state[byte]
-            if certain:
-                tokens += certain
-        ids = array("i", [*tokens, *state.rest]).tobytes()
+            at = state << 8 | byte
+            state = steps.get(at)
+            if state is None:
+                state = steps[at] = self._step(at)
+            if state < 0:
+                tokens += self.out[at]
+                state = ~state
+        *_, (_, _, waiting) = marshal.loads(self.rows[state])
+        ids = array("i", [*tokens, *waiting]).tobytes()
         if len(piece) <= LONG_PIECE:
             if len(self) > MAX_PIECES:
                 self.clear()
             self[piece] = ids
         return ids
 
-    def step(self, rows: tuple, byte: int) -> tuple[State, tuple[int, ...]]:
-        """Where ``byte`` leads from a set of open rows."""
-        left, rest, last_byte = [], (), bytes((byte,))
-        for last, part, waiting in rows:
-            part += last_byte
+    def _step(self, at: int) -> int:
+        """Take a byte for the first time from a set of open rows.  The row
+        that ends with this byte comes last."""
+        left, whole, byte = [], (), bytes((at & 255,))
+        for last, part, waiting in marshal.loads(self.rows[at >> 8]):
+            part += byte
             if part in self.beginnings:
                 left.append((last, part, waiting))
-            if not rest and (token := self.ranks.get(part)) is not None and (last is None or self._follows(last, token)):
-                rest = (*waiting, token)
-        left.append((rest[-1], b"", rest))
-        certain = 0
-        if left[0][2]:
-            certain = len(os.path.commonprefix([waiting for _, _, waiting in left]))
-            left = [(last, part, waiting[certain:]) for last, part, waiting in left]
-        key = tuple(left)
-        if (state := self.states.get(key)) is None:
-            state = self.states[key] = State(self, key, rest[certain:])
-        return state, rest[:certain]
+            if not whole and (token := self.ranks.get(part)) is not None and (last is None or self._follows(last, token)):
+                whole = (*waiting, token)
+        left.append((whole[-1], b"", whole))
+        certain = len(os.path.commonprefix([waiting for _, _, waiting in left])) if left[0][2] else 0
+        key = _packed([(last, part, waiting[certain:]) for last, part, waiting in left])
+        state = self.states.setdefault(key, len(self.rows))
+        if state == len(self.rows):
+            self.rows.append(key)
+        if certain:
+            self.out[at] = whole[:certain]
+        return ~state if certain else state
 
     def _follows(self, last: int, token: int) -> bool:
         """Whether merging leaves the two tokens apart: at no time does a part
@@ -138,6 +134,11 @@ class Transducer(dict):
         return left, right
 
 
+def _packed(rows: list[tuple]) -> bytes:
+    """Rows in a quarter of the memory; equal ones give equal bytes."""
+    return marshal.dumps(rows, 2)
+
+
 def read_ranks(path: str) -> str:
     """The text of a rank file (base64 token and rank on each line), read where
     the job starts, so that executors need no such file."""
