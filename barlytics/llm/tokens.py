@@ -16,7 +16,10 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 MARKS = ".,;:!?#$%&*"
-"""Marks that never join the letters before them in a token."""
+LETTERS = "a-zÀ-ÖØ-öø-įı-ɏ"
+"""Letters that ``MARKS`` never join in a token.  İ is left out, as its lower
+case ends in a combining dot, which does; so are other scripts, some of whose
+letters are taken apart in the same way."""
 LONG_WORD = 64
 """Longer words are not kept in the table."""
 
@@ -63,7 +66,7 @@ def _apart(texts: pa.Array) -> pa.Array:
     """Texts of the same ids with fewer distinct words: in lower case, marks
     parted from the letters before them.  Special tokens keep their case."""
     lower = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
-    return pc.replace_substring_regex(lower, rf"(\pL)([{MARKS}])", r"\1 \2")
+    return pc.replace_substring_regex(lower, rf"([{LETTERS}])([{MARKS}])", r"\1 \2")
 
 
 def distinct_words(split: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarray]:
