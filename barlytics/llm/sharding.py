@@ -90,8 +90,12 @@ def sharded(rows: DataFrame, sizes: DataFrame, slot_map: DataFrame) -> DataFrame
 
 
 def document_shards(spark: SparkSession, sf_dir: str, shards: int = 40) -> DataFrame:
-    """All ``documents`` in shards of near equal bytes, and the shard of each
-    once the map is edited for one shard more."""
+    """All ``documents`` in shards of near equal bytes.
+
+    ``next_shard`` is the shard of each once the map is edited for one shard
+    more.  ``grown_shard`` is null: it belongs to laws by which the key alone
+    decides, and here the sizes do.
+    """
     rows = slotted(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     folder = run_folder(spark, "slot_map")
     sizes_path, map_path, grown_path = f"{folder}/sizes", f"{folder}/map/version=1", f"{folder}/map/version=2"
@@ -100,6 +104,6 @@ def document_shards(spark: SparkSession, sf_dir: str, shards: int = 40) -> DataF
     balanced_map(sizes, shards).drop("version").coalesce(1).write.parquet(map_path)
     slot_map = spark.read.parquet(map_path)
     balanced_map(sizes, shards + 1, slot_map.withColumn("version", F.lit(1))).drop("version").coalesce(1).write.parquet(grown_path)
-    grown = spark.read.parquet(grown_path).withColumnRenamed("shard", "grown_shard")
+    grown = spark.read.parquet(grown_path).withColumnRenamed("shard", "next_shard")
     placed = sharded(rows, sizes, slot_map).join(F.broadcast(grown), "virtual_slot")
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", "grown_shard", "virtual_slot")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "next_shard", "virtual_slot")

@@ -151,3 +151,9 @@ def test_benchmark_overlap_matches_a_plain_search(spark):
     benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
     assert sorted(map(tuple, decontamination.contamination(docs, benchmark).collect())) == want
     assert not any(r.contaminated for r in decontamination.contamination(docs, benchmark.limit(0)).collect())
+
+
+def test_rows_of_the_shard_job(spark, small_dir):
+    rows = sharding.document_shards(spark, small_dir, 5).collect()
+    assert {r.grown_shard for r in rows} == {None} and {r.next_shard for r in rows} == set(range(6))
+    assert {r.law for r in rows} == {"bytes"} and len(rows) == len({(r.shard, r.slot) for r in rows})
