@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.hashed_words import Texts, joined
-from barlytics.llm.storage import labelled_sample, slices
+from barlytics.llm.storage import labelled_sample, slices, text_filter
 
 PIECE_BYTES = 4
 BUCKETS = 1 << 16
@@ -121,12 +121,7 @@ def graded(docs: DataFrame, model: GradeModel) -> DataFrame:
 def accepted(docs: DataFrame, model: GradeModel, least: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text is above the
     lowest grade with a chance of ``least`` or more."""
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 20):
-            yield batch.filter(pa.array(model.above(batch.column("text"))[:, 0] >= least))
-
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(text_filter(lambda texts: model.above(texts)[:, 0] >= least))
 
 
 def training_value() -> Column:

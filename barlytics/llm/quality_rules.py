@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.hashed_words import Runs, Texts, joined, runs, within_texts, word_windows
-from barlytics.llm.storage import slices
+from barlytics.llm.storage import slices, text_filter
 
 Rule = Callable[[Texts], np.ndarray]
 """Says for each text whether it is rejected."""
@@ -133,12 +133,7 @@ def passing(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame:
     an empty table stays empty.
     """
     in_order = ordered(docs, rules)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE_BYTES):
-            yield batch.filter(pa.array(cascade(batch.column("text"), in_order)))
-
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(text_filter(lambda texts: cascade(texts, in_order), SLICE_BYTES))
 
 
 MEASURES = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean"

@@ -1,9 +1,10 @@
 """Helpers the corpus jobs share: stored intermediate tables and bounded slices."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.session import run_folder
@@ -33,6 +34,19 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 <<
             yield batch.slice(start)
 
 
+def text_filter(passes: Callable[[pa.Array], np.ndarray], max_bytes: int = 1 << 20) -> Column:
+    """A condition on the whole ``text`` of each row.  Only texts go to Python,
+    in slices of ``max_bytes``, and only the verdicts come back."""
+
+    @F.arrow_udf("boolean")
+    def verdict(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        verdicts = [passes(piece.column("text")) for piece in slices(iter([batch]), "text", max_bytes)]
+        return pa.array(np.concatenate(verdicts) if verdicts else np.empty(0, bool), pa.bool_())
+
+    return verdict(F.col("text").cast("string"))
+
+
 def _views(values: pa.Array) -> Iterator[memoryview | None]:
     return (v.as_buffer() and memoryview(v.as_buffer()) if v.is_valid else None for v in values)
 
