@@ -234,7 +234,10 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
     # Each band's smallest member against all others: as many pairs as members.
     least = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    stars = members.join(least, "band").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
+    stars = stored(members.join(least, "band").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct(), "candidates")
+    # Every document that shares a band is in a pair; the texts of all others stay where they are from here on.
+    paired = stars.select(F.col("a").alias("doc_id")).union(stars.select("b")).distinct()
+    docs = stored(docs.join(paired, "doc_id", "left_semi"), "candidate_texts")
     roots = components(_linked(stars, docs))
 
     # Only where a band still holds several classes can a link be missing.
