@@ -57,7 +57,21 @@ def test_a_damaged_source_is_not_passed_over(spark):
     with pytest.raises(ValueError, match="damaged"):
         first_available_source(spark, [("backup", damaged, False), ("master", lambda: good, False)])
     with pytest.raises(FileNotFoundError):
-        fallback.first_with_rows({"backup": lambda: good.limit(0)})
+        fallback.first_usable([fallback.Source("backup", lambda: good, good.limit(0))])
+
+
+def test_order_of_sources(spark):
+    good = spark.createDataFrame([("A",)], "Ticker string")
+
+    def fail():
+        return spark.read.parquet("/no/such/table")
+
+    database, backup = fallback.Source("database", fail), fallback.Source("backup", lambda: good, good)
+    assert fallback.first_usable([database, backup]).first().source == "backup"
+    header_only = fallback.Source("backup", lambda: good.limit(0), good)
+    assert fallback.first_usable([header_only, backup]).collect() == []  # there, though it has no rows
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        fallback.first_usable([fallback.Source("backup", fail, good), backup])
 
 
 def test_fallback_takes_the_first_source_with_rows(spark, small_dir):
