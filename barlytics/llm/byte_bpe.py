@@ -30,12 +30,12 @@ from barlytics.llm.storage import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the vocabulary's texts were cut into pieces before merging."""
-MAX_STATES, MAX_PIECES = 300_000, 100_000
+MAX_STATES, MAX_PIECES = 250_000, 100_000
 """States and encoded pieces that a worker keeps, in some 200 MB.  It starts
 anew when they are full, which costs time but changes no id."""
 LONG_PIECE = 64
 """Longer pieces are encoded each time."""
-IDS_AT_ONCE = 1 << 16
+ROWS_AT_ONCE, IDS_AT_ONCE = 500, 1 << 16
 
 
 class Transducer(dict):
@@ -193,7 +193,7 @@ def decoded(tokens: DataFrame, definition: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_bytes = {rank: token for token, rank in ranks_of(definition).items()}
-        for batch in batches:
+        for batch in (whole.slice(k, ROWS_AT_ONCE) for whole in batches for k in range(0, whole.num_rows, ROWS_AT_ONCE)):
             texts = []
             for ids in batch.column("ids"):
                 held = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.empty(0, np.int32)
