@@ -1,7 +1,7 @@
 """Every job by name: a function of (SparkSession, data folder) returning
 its result as a DataFrame."""
 
-from barlytics.plans import backtests, cleaning, downloads, exports, fallback, feed, hindsight, history, incremental, loads, performance
+from barlytics.plans import backtests, cleaning, downloads, exports, fallback, feed, hindsight, history, incremental, loads, performance, refresh
 from barlytics.streaming import feed as streaming
 
 JOBS = {
@@ -36,6 +36,7 @@ JOBS = {
     "max_drawdown": performance.max_drawdown,
     "crossover_performance": performance.crossover_performance,
     "source_fallback": fallback.source_fallback,
+    "daily_refresh": refresh.daily_refresh,
     "signals_as_known": hindsight.signals_as_known,
     "portfolio_backtest": backtests.portfolio_backtest,
     "tune_crossover": backtests.tune_crossover,
