@@ -1,6 +1,17 @@
 """The corpus pipeline from documents to packed sequences."""
 
+import random
+
 import corpus_pipeline
+from tests.llm.texts import prose
+
+
+def test_decontamination_keeps_columns_of_any_name(spark, scratch_dir):
+    passage, other = (" ".join(prose(random.Random(k), 40)) for k in (1, 2))
+    spark.createDataFrame([("a", passage)], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(1, f"some words {passage}", 7), (2, other, 8), (3, None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, leak int")
+    assert sorted(map(tuple, corpus_pipeline.decontaminate(spark, docs, scratch_dir).collect())) == rows[1:]
 
 
 def test_stages_keep_columns_and_pack_what_is_left(spark, small_dir):
