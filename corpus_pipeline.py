@@ -35,7 +35,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Drop documents that hold a passage of the benchmark."""
     found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     leaks = found.where("contaminated").select(F.col("doc_id").alias("leak"))
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("leak")), "left_anti")
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leak"]), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
