@@ -17,16 +17,14 @@ are peers in the batch order), the batch that first stored each key, and
 whether a row is the latest version of its key.  Every other answer is a
 filter or a per-batch count of that one tagged frame.
 
-Two jobs are stateful and really write:
+Two loaders are stateful and really write:
 
 * :func:`load_strict` refuses a whole batch if any of its rows breaks the
   key, which makes each batch's fate depend on the batches accepted before
   it; it runs batch after batch, each step a distributed check and append.
-* :func:`apply_batches` merges batches into a durable, restartable table:
-  each batch's valid rows go to their own delta folder, and a batch counts
-  only once its row is in the commit log.  Readers take, per key, the row
-  of the latest committed batch, so a batch cut off midway leaves no trace
-  and a rerun of a committed batch changes nothing.
+* :func:`apply_batches` applies batches to a durable table that later calls
+  extend.  A batch counts only once it is in the commit log, so one cut off
+  midway leaves no trace, and a committed batch is not applied again.
 """
 
 import logging
@@ -35,10 +33,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions import ticker_bucket
 from barlytics.operators.indicators import trading_signals as signals_from_prices
 from barlytics.schema import MAX_TICKER_LENGTH, PRICE_COLUMNS
 from barlytics.session import run_folder
+from barlytics.sources.parts import read_or_empty, read_parts, write_part
 from barlytics.sources.tables import read_table
 
 log = logging.getLogger("barlytics")
@@ -195,16 +193,6 @@ def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicting_rows(classify_load_rows(_loads(spark, data_dir)))
 
 
-def load_prices_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored table of a load that skips stored keys and quarantines bad rows."""
-    return first_versions(classify_load_rows(_loads(spark, data_dir)))
-
-
-def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored table after merging every batch: each key's latest version."""
-    return latest_versions(classify_load_rows(_loads(spark, data_dir)))
-
-
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_counts(classify_load_rows(_loads(spark, data_dir)))
 
@@ -216,7 +204,7 @@ def signals_from_loaded(prices: DataFrame) -> DataFrame:
 
 def loaded_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals computed from the prices table the merged loads built."""
-    return signals_from_loaded(upsert_prices(spark, data_dir))
+    return signals_from_loaded(latest_versions(classify_load_rows(_loads(spark, data_dir))))
 
 
 # ---------------------------------------------------------------------------
@@ -300,44 +288,43 @@ def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Restartable merge: a delta folder per batch and a commit log.
+# Stored tables: batches applied in parts, with a commit log.
+
+COMMITS = "part string, batch_id bigint, loaded_at timestamp"
+APPLIED = (
+    "Date date, Ticker string, Open double, High double, Low double, Close double, AdjClose double, "
+    "Volume bigint, loaded_at timestamp, batch_id bigint, reason string, stored boolean"
+)
 
 
 def committed_batches(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The commit log: one row (batch_id, loaded_at) per committed batch."""
-    try:
-        return spark.read.schema("batch_id bigint, loaded_at timestamp").parquet(
-            f"{state_dir}/commits"
-        )
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], "batch_id bigint, loaded_at timestamp")
+    """The commit log: one row per committed batch, with the part that holds it."""
+    return read_or_empty(spark, f"{state_dir}/commits", COMMITS)
+
+
+def applied_rows(
+    spark: SparkSession, state_dir: str, buckets: list[int] | None = None, commits: DataFrame | None = None
+) -> DataFrame:
+    """The valid rows of all committed batches, or of the ``commits`` given."""
+    commits = committed_batches(spark, state_dir) if commits is None else commits
+    return read_parts(spark, f"{state_dir}/rows", APPLIED, commits, buckets).where("stored")
+
+
+def quarantined_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The rows of committed batches that could not be keyed, with the reason."""
+    rows = read_parts(spark, f"{state_dir}/rows", APPLIED, committed_batches(spark, state_dir))
+    return invalid_rows(rows.where("NOT stored"))
 
 
 def merged_table(spark: SparkSession, state_dir: str, buckets: list[int] | None = None) -> DataFrame:
-    """The stored table: per key, the row of the latest committed batch,
-    from the ticker ``buckets`` given (whole folders are pruned) or all.
+    """The stored table: per key, the row of the latest committed batch.
 
     ``max`` over a struct led by the batch order merges map-side, so many
     versions of a key collapse before the exchange.
     """
-    deltas = spark.read.parquet(f"{state_dir}/deltas")
-    if buckets is not None:
-        deltas = deltas.where(F.col("bucket").isin(buckets))
-    commits = committed_batches(spark, state_dir).select("batch_id")
     latest = F.max(F.struct(*BATCH_ORDER, *VALUE_COLUMNS)).alias("v")
-    return (
-        deltas.join(F.broadcast(commits), "batch_id", "left_semi")
-        .groupBy("Ticker", "Date")
-        .agg(latest)
-        .select(
-            "Date",
-            "Ticker",
-            *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS],
-            F.col("v.batch_id").cast("bigint").alias("batch_id"),
-        )
-    )
+    rows = applied_rows(spark, state_dir, buckets).groupBy("Ticker", "Date").agg(latest)
+    return _stored_rows(rows.select("Ticker", "Date", "v.*"))
 
 
 def apply_batches(
@@ -346,65 +333,108 @@ def apply_batches(
     state_dir: str,
     batches_per_commit: int = 0,
     max_groups: int | None = None,
+    skip_stored: bool = False,
 ) -> list[int]:
-    """Merge every batch of ``loads`` not yet committed under ``state_dir``.
+    """Apply every batch of ``loads`` not yet committed under ``state_dir``.
 
     Pending batches are taken in batch order, ``batches_per_commit`` at a
-    time (0: all at once), for at most ``max_groups`` groups.  Each group's valid rows are written to their
-    ``deltas/batch_id=N`` folders, replacing whatever an interrupted run left
-    there (one folder per ticker bucket and batch), and only then are the
-    group's batches appended to the commit log.
-    Range partitioning on (batch_id, Ticker, Date) gives each write task a
-    few whole batches, or a slice of a large one, so each batch folder holds
-    few files, sorted by key.
-    Invalid rows go to ``quarantine/`` with their reason.  Returns the batch
-    ids committed by this call.
+    time (0: all at once), for at most ``max_groups`` groups.  The rows of a
+    group become one part, in which those that cannot be keyed are kept apart
+    with their reason, and only then do its batches enter the commit log.
+    With ``skip_stored`` valid rows are left out if their key is stored, which
+    makes the valid rows the table; without it they are merged on reading.
+    Returns the batch ids committed by this call.
     """
-    done = committed_batches(spark, state_dir)
-    pending_rows = with_batch_time(loads).join(F.broadcast(done.select("batch_id")), "batch_id", "left_anti")
+    times = loads.groupBy("batch_id").agg(F.min("loaded_at").alias("loaded_at"))
+    pending = times.join(committed_batches(spark, state_dir), "batch_id", "left_anti")
     # One small row per pending batch, in the order they apply.
-    order = [
-        (r["batch_id"], r["loaded_at"])
-        for r in pending_rows.groupBy("batch_id")
-        .agg(F.max("loaded_at").alias("loaded_at"))
-        .orderBy(*BATCH_ORDER)
-        .collect()
-    ]
+    order = [tuple(r) for r in pending.select("batch_id", "loaded_at").orderBy(*BATCH_ORDER).collect()]
     size = batches_per_commit or max(len(order), 1)
     applied: list[int] = []
-    starts = list(range(0, len(order), size))[:max_groups]
-    for i in starts:
-        group = order[i : i + size]
-        ids = [b for b, _ in group]
-        rows = classify_load_rows(pending_rows.where(F.col("batch_id").isin(ids)))
-        (
-            rows.where(is_valid(F.col("reason")))
-            .select(*PRICE_COLUMNS, "loaded_at", "batch_id")
-            .withColumn("bucket", ticker_bucket(F.col("Ticker")))
-            .repartitionByRange("batch_id", "Ticker", "Date")
-            .sortWithinPartitions("batch_id", "Ticker", "Date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch_id")
-            .parquet(f"{state_dir}/deltas")
-        )
-        (
-            invalid_rows(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{state_dir}/quarantine")
-        )
-        spark.createDataFrame(group, "batch_id bigint, loaded_at timestamp").write.mode(
-            "append"
-        ).parquet(f"{state_dir}/commits")
-        applied.extend(ids)
-        log.info("committed batches %s", ids)
+    for i in list(range(0, len(order), size))[:max_groups]:
+        group = spark.createDataFrame(order[i : i + size], "batch_id bigint, loaded_at timestamp")
+        rows = classify_load_rows(loads.join(group, "batch_id", "left_semi"))
+        rows = rows.withColumn("stored", is_valid(F.col("reason")))
+        if skip_stored:
+            keys = applied_rows(spark, state_dir).select("Ticker", "Date", F.lit(True).alias("stored"))
+            rows = rows.where(~F.col("reason").eqNullSafe("already_stored")).join(keys, ["Ticker", "Date", "stored"], "left_anti")
+        part = write_part(rows.select(*PRICE_COLUMNS, "loaded_at", "batch_id", "reason", "stored"), f"{state_dir}/rows", "stored")
+        group.select(F.lit(part).alias("part"), "batch_id", "loaded_at").coalesce(1).write.mode("append").parquet(f"{state_dir}/commits")
+        applied.extend(b for b, _ in order[i : i + size])
+        log.info("committed batches %s", applied[i:])
     return applied
 
 
-def restart_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all batches with the restartable loader and return the table."""
-    state = run_folder(spark, "restart_price_load")
-    apply_batches(spark, _loads(spark, data_dir), state)
-    return merged_table(spark, state)
+def load_prices_ignore(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The stored table after a load that skips stored keys and quarantines rows
+    that cannot be keyed.
+
+    ``state_dir`` names the folder of an earlier call: its table is then
+    extended by the batches that it lacks."""
+    state_dir = state_dir or run_folder(spark, "load_prices_ignore")
+    apply_batches(spark, _loads(spark, data_dir), state_dir, skip_stored=True)
+    return _stored_rows(applied_rows(spark, state_dir))
+
+
+def upsert_prices(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The stored table after merging all batches: each key's latest version.
+
+    ``state_dir`` names the folder of an earlier call to go on from."""
+    state_dir = state_dir or run_folder(spark, "upsert_prices")
+    apply_batches(spark, _loads(spark, data_dir), state_dir)
+    return merged_table(spark, state_dir)
+
+
+def restart_price_load(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batches_per_commit: int = 16
+) -> DataFrame:
+    """As :func:`upsert_prices`, but committing a few batches at a time, so that
+    a call cut off in a long backlog loses little.
+
+    ``state_dir`` names the folder of the call that was cut off."""
+    state_dir = state_dir or run_folder(spark, "restart_price_load")
+    apply_batches(spark, _loads(spark, data_dir), state_dir, batches_per_commit)
+    return merged_table(spark, state_dir)
+
+
+# ---------------------------------------------------------------------------
+# Prices as they stood.
+
+
+def price_versions(applied: DataFrame) -> DataFrame:
+    """Every state that each key went through, from its valid rows in all batches.
+
+    A batch that carries the stored values again makes no version; one that
+    returns to older values does.  A version holds from ``valid_from`` until
+    before ``valid_to``, which is NULL for the current one.
+    """
+    in_order = _key_window()
+    values = F.struct(*VALUE_COLUMNS)
+    changes = applied.withColumn("_before", F.lag(values).over(in_order)).where(
+        F.col("_before").isNull() | ~_same_values("_before")
+    )
+    return changes.select(
+        "Ticker",
+        "Date",
+        F.row_number().over(in_order).alias("version"),
+        *VALUE_COLUMNS,
+        "batch_id",
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_order).alias("valid_to"),
+    )
+
+
+def prices_as_of(versions: DataFrame, moment: Column) -> DataFrame:
+    """The prices table as it stood at ``moment``."""
+    stood = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+    return _stored_rows(versions.where(stood))
+
+
+def price_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """All versions of the merged prices.
+
+    They come from the stored rows of every batch, which later calls with the
+    same ``state_dir`` extend."""
+    state_dir = state_dir or run_folder(spark, "price_history")
+    apply_batches(spark, _loads(spark, data_dir), state_dir)
+    return price_versions(applied_rows(spark, state_dir))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from barlytics.functions import ticker_bucket
 from barlytics.plans.cleaning import cleaned_prices
 from barlytics.plans.incremental import (
     apply_with_signals,
@@ -18,6 +17,8 @@ from barlytics.plans.loads import (
     merged_table,
     signals_from_loaded,
 )
+from barlytics.schema import PRICE_COLUMNS
+from barlytics.sources.parts import write_part
 from barlytics.sources.rawfiles import resolve_headers
 from barlytics.sources.tables import read_table
 from tests.conftest import assert_same_rows
@@ -45,15 +46,8 @@ def test_restartable_merge_after_cut_off_batch(spark, small_dir, scratch_dir):
     # First sitting: the earlier half of the batches, one commit each.
     apply_batches(spark, loads.where(F.col("batch_id").isin(ids[: len(ids) // 2])), scratch_dir, 1)
     # A batch cut off midway: its rows were written but never committed.
-    stray = loads.where(F.col("batch_id") == ids[-1]).withColumn("Close", F.lit(-1.0))
-    (
-        stray.select("Date", "Ticker", "Open", "High", "Low", "Close", "AdjClose", "Volume", "loaded_at", "batch_id")
-        .withColumn("bucket", ticker_bucket(F.col("Ticker")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch_id")
-        .parquet(f"{scratch_dir}/deltas")
-    )
+    stray = classify_load_rows(loads.where(F.col("batch_id") == ids[-1])).withColumn("Close", F.lit(-1.0))
+    write_part(stray.select(*PRICE_COLUMNS, "loaded_at", "batch_id", "reason", F.lit(True).alias("stored")), f"{scratch_dir}/rows", "stored")
     assert merged_table(spark, scratch_dir).where(F.col("Close") == -1.0).count() == 0
     # Second sitting: everything; committed batches are skipped, the rest applied.
     applied = apply_batches(spark, loads, scratch_dir, 1)

@@ -2,18 +2,28 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from barlytics.plans import loads as load_jobs
 from barlytics.plans.loads import (
+    apply_batches,
     batch_counts,
     classify_load_rows,
     conflicting_rows,
     first_versions,
     invalid_rows,
     latest_versions,
+    load_prices_ignore,
     load_strict,
+    price_history,
+    prices_as_of,
+    quarantined_rows,
+    restart_price_load,
+    upsert_prices,
 )
 from barlytics.sources.tables import read_table
+from tests.conftest import assert_same_rows
 
 VALUES = ["Open", "High", "Low", "Close", "AdjClose", "Volume"]
 
@@ -107,3 +117,50 @@ def test_strict_load_refuses_whole_batches(spark, small_dir, scratch_dir):
     assert got == stored
     assert {r["batch_id"]: r["status"] for r in result.report.collect()} == outcome
     assert "refused" in outcome.values() and "loaded" in outcome.values()
+
+
+@pytest.mark.parametrize(
+    "job,table", [(load_prices_ignore, first_versions), (upsert_prices, latest_versions), (restart_price_load, latest_versions)]
+)
+def test_stopped_loads_go_on_and_quarantine(spark, small_dir, scratch_dir, monkeypatch, job, table):
+    loads = _loads_with_odd_rows(spark, small_dir)
+    data_dir, state_dir = f"{scratch_dir}/data", f"{scratch_dir}/state"
+    loads.write.parquet(f"{data_dir}/price_loads.parquet")
+    skip_stored = job is load_prices_ignore
+    apply_batches(spark, loads, state_dir, 2, max_groups=1, skip_stored=skip_stored)
+
+    def cut_off(*args):
+        load_part(*args)  # the rows are written, but never committed
+        raise InterruptedError
+
+    load_part = load_jobs.write_part
+    with monkeypatch.context() as patch:
+        patch.setattr(load_jobs, "write_part", cut_off)
+        with pytest.raises(InterruptedError):
+            job(spark, data_dir, state_dir)
+    want = classify_load_rows(loads)
+    assert_same_rows(job(spark, data_dir, state_dir), table(want))
+    assert_same_rows(job(spark, data_dir, state_dir), table(want))
+    assert_same_rows(quarantined_rows(spark, state_dir), invalid_rows(want))
+
+
+def test_price_history(spark, small_dir, scratch_dir):
+    loads = _loads_with_odd_rows(spark, small_dir)
+    loads.write.parquet(f"{scratch_dir}/price_loads.parquet")
+    order, by_batch = _batches(loads)
+    table, want, tables = {}, Counter(), {}
+    for b in order:
+        for r in _invalid(by_batch[b])[1]:
+            key, values = (r["Ticker"], r["Date"]), tuple(r[c] for c in VALUES)
+            if table.get(key, (None, None))[1] != values:
+                want[key] += 1
+                table[key] = (b, values)
+        tables[b] = dict(table)
+    history = price_history(spark, scratch_dir)
+    versions = history.groupBy("Ticker", "Date").agg(F.max("version"), F.count("*"), F.count_if(F.col("valid_to").isNull())).collect()
+    assert {(r[0], r[1]): r[2] for r in versions} == want
+    assert all(r[2] == r[3] and r[4] == 1 for r in versions)
+    middle = order[len(order) // 2]
+    moment = min(r["loaded_at"] for r in by_batch[middle])
+    stood = prices_as_of(history, F.lit(moment)).collect()
+    assert {(r["Ticker"], r["Date"]): (r["batch_id"], tuple(r[c] for c in VALUES)) for r in stood} == tables[middle]
