@@ -1,7 +1,7 @@
 """Every job by name: a function of (SparkSession, data folder) returning
 its result as a DataFrame."""
 
-from barlytics.plans import backtests, cleaning, downloads, exports, fallback, feed, hindsight, history, incremental, loads, performance, refresh
+from barlytics.plans import backtests, cleaning, downloads, exports, fallback, feed, forecasts, hindsight, history, incremental, loads, performance, refresh, summaries
 from barlytics.streaming import feed as streaming
 
 JOBS = {
@@ -43,6 +43,9 @@ JOBS = {
     "missing_sessions": history.missing_sessions,
     "period_bars": history.period_bars,
     "reconcile_prices": history.reconcile_prices,
+    "identify_raw_files": history.identify_raw_files,
+    "forecast_volatility": forecasts.forecast_volatility,
+    "date_range_summaries": summaries.date_range_summaries,
     # Raw vendor files.
     "scan_raw_csv": cleaning.scan_raw_csv,
     "resolve_raw_headers": cleaning.resolve_raw_headers,
@@ -63,6 +66,7 @@ JOBS = {
     "load_prices_ignore": loads.load_prices_ignore,
     "upsert_prices": loads.upsert_prices,
     "restart_price_load": loads.restart_price_load,
+    "price_history": loads.price_history,
     "load_row_counts": loads.load_row_counts,
     "loaded_signals": loads.loaded_signals,
     "incremental_signals": incremental.incremental_signals,
