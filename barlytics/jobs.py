@@ -1,7 +1,7 @@
 """Every job by name: a function of (SparkSession, data folder) returning
 its result as a DataFrame."""
 
-from barlytics.plans import backtests, cleaning, downloads, exports, fallback, feed, forecasts, hindsight, history, incremental, loads, performance, refresh, summaries
+from barlytics.plans import backtests, cleaning, correlations, downloads, exports, fallback, feed, forecasts, hindsight, history, incremental, loads, performance, refresh, summaries
 from barlytics.streaming import feed as streaming
 
 JOBS = {
@@ -40,6 +40,7 @@ JOBS = {
     "signals_as_known": hindsight.signals_as_known,
     "portfolio_backtest": backtests.portfolio_backtest,
     "tune_crossover": backtests.tune_crossover,
+    "correlated_tickers": correlations.correlated_tickers,
     "missing_sessions": history.missing_sessions,
     "period_bars": history.period_bars,
     "reconcile_prices": history.reconcile_prices,
@@ -81,6 +82,7 @@ JOBS = {
     # Download runs.
     "lookback_windows": downloads.lookback_windows,
     "extract_history": downloads.extract_history,
+    "plan_downloads": downloads.plan_downloads,
     "missing_tickers": downloads.missing_tickers,
     "run_summary": downloads.run_summary,
     "stage_history": downloads.stage_history,

@@ -15,7 +15,7 @@ from barlytics.sources.tables import read_quotes
 SHORT_ROWS, LONG_ROWS = (10, 20, 30), (50, 100, 200)
 
 
-def _return() -> Column:
+def daily_gain() -> Column:
     """Change since the last Close above 0; a Close of 0 or less is a faulty
     bar, on which nothing is won or lost.  NULL before the first good one."""
     good = F.when(F.col("Close") > 0, F.col("Close"))
@@ -30,7 +30,7 @@ def _held(flag: Column) -> Column:
 def portfolio(prices: DataFrame) -> DataFrame:
     """One row per Date: returns and growth of all held tickers in equal parts,
     and of all tickers."""
-    rows = trading_signals(prices).select("Date", "Ticker", _return().alias("gain"), _held(F.col("SignalFlag")).alias("held"))
+    rows = trading_signals(prices).select("Date", "Ticker", daily_gain().alias("gain"), _held(F.col("SignalFlag")).alias("held"))
     held = F.when(F.col("held"), F.col("gain"))
     days = rows.groupBy("Date").agg(
         F.count(held).alias("held"),
@@ -55,7 +55,7 @@ def tuned(prices: DataFrame) -> DataFrame:
     best in the years before."""
     w = ticker_window()
     rows = prices.select("Ticker", "Date", "Close").withColumns(
-        {"total": F.sum(F.col("Close").cast("decimal(28,12)")).over(running(w)).cast("decimal(38,12)"), "nth": F.row_number().over(w), "gain": _return()}
+        {"total": F.sum(F.col("Close").cast("decimal(28,12)")).over(running(w)).cast("decimal(38,12)"), "nth": F.row_number().over(w), "gain": daily_gain()}
     )
     rows = rows.withColumns({f"ma{n}": _average(n) for n in SHORT_ROWS + LONG_ROWS})
     pairs = [(short, long) for short in SHORT_ROWS for long in LONG_ROWS]

@@ -18,6 +18,10 @@ bars of the latest run that fetched it; :func:`stage_runs` computes that end
 state and writes it in one job rather than one job per run.
 """
 
+from bisect import bisect_right
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
@@ -29,6 +33,9 @@ from barlytics.sources.tables import read_quotes, read_table
 
 BAR_COLUMNS = ["Open", "High", "Low", "Close", "AdjClose", "Volume"]
 RUN_ORDER = ["requested_at", "run_id"]
+UNSETTLED_DAYS = 14
+"""Days after which late and revised bars are no longer expected."""
+PLANNED = pa.schema([("request_id", pa.int64()), ("run_id", pa.int64()), ("Ticker", pa.string()), ("start", pa.int32()), ("until", pa.int32())])
 
 # Schema of a staged folder read back; Ticker comes from the folder name and
 # stays text, so leading zeros, carets and dots survive.
@@ -77,10 +84,19 @@ def requested_tickers(requests: DataFrame) -> DataFrame:
     return asked.join(run_windows(requests).drop("tickers"), "run_id")
 
 
+def requested_bars(asked: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Current bars of all requested tickers, from the first to the last day
+    that any run asks for.  Messages outside are dropped before the shuffle
+    that picks each bar's version."""
+    spans = asked.groupBy("ticker").agg(F.min("start_date").alias("first"), F.max("end_date").alias("last"))
+    inside = (quotes["symbol"] == spans["ticker"]) & (quotes["session"] >= spans["first"]) & (quotes["session"] < spans["last"])
+    return current_bars(quotes.join(spans, inside, "left_semi")).select("Ticker", "Date", *BAR_COLUMNS)
+
+
 def extract_bars(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     """Current bars of each run's tickers inside its window."""
     asked = requested_tickers(requests)
-    bars = current_bars(quotes).select("Ticker", "Date", *BAR_COLUMNS)
+    bars = requested_bars(asked, quotes)
     cond = (
         (bars["Ticker"] == asked["ticker"])
         & (bars["Date"] >= asked["start_date"])
@@ -174,6 +190,20 @@ def latest_fetch_per_ticker(bars: DataFrame) -> DataFrame:
     return bars.join(latest.select("Ticker", "run_id"), ["Ticker", "run_id"], "left_semi")
 
 
+def latest_fetches(requests: DataFrame, quotes: DataFrame) -> DataFrame:
+    """What :func:`latest_fetch_per_ticker` keeps of all runs' bars, without a
+    row for each run and bar: every bar looks up the latest run that fetched it
+    in its ticker's list of runs, and stays if no other bar has a later one."""
+    asked = requested_tickers(requests)
+    run = F.struct(*RUN_ORDER, "start_date", "end_date")
+    runs = asked.groupBy(F.col("ticker").alias("Ticker")).agg(F.collect_list(run).alias("runs"))
+    date = F.col("Date")
+    fetched_by = F.array_max(F.filter("runs", lambda r: (date >= r["start_date"]) & (date < r["end_date"])))
+    bars = requested_bars(asked, quotes).join(runs, "Ticker").withColumn("run", fetched_by).drop("runs").where("run IS NOT NULL")
+    latest = bars.groupBy("Ticker").agg(F.max("run").alias("latest"))
+    return bars.join(latest, "Ticker").where("run = latest").select("Ticker", "Date", *BAR_COLUMNS, "run.run_id")
+
+
 def write_raw_by_ticker(bars: DataFrame, path: str) -> None:
     """Write bars as one CSV folder per ticker under ``path``, replacing only
     the folders of the tickers present in ``bars``.
@@ -205,11 +235,76 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def days_to_fetch(requests: DataFrame, unsettled_days: int = UNSETTLED_DAYS) -> DataFrame:
+    """The stretches of days that each request still has to fetch.
+
+    Requests are taken in order of time and id.  One settles the days of its
+    window that lie more than ``unsettled_days`` before its as-of date; younger
+    bars may still come late or be revised, so only a request with the same
+    as-of date can leave them out.
+
+    Each ticker's requests stream through one task, which keeps the settled
+    stretches and not the requests, so that its memory is bounded by the
+    calendar.  Requests without a ticker or an as-of date ask for nothing.
+    """
+    lookback = F.coalesce("lookback_days", F.lit(DEFAULT_LOOKBACK_DAYS))
+    asked = requests.where("ticker IS NOT NULL AND as_of IS NOT NULL").select(
+        "request_id", "run_id", F.col("ticker").alias("Ticker"), "requested_at", F.unix_date("as_of").alias("until"), lookback.alias("days")
+    )
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ticker, settled, covered = None, [], {}
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                if row["Ticker"] != ticker:
+                    ticker, settled, covered = row["Ticker"], [], {}
+                until, start = row["until"], row["until"] - row["days"]
+                # Windows with one as-of date end together, so the longest one covers the others.
+                end = min(until, covered.get(until, until))
+                out += [(row["request_id"], row["run_id"], ticker, *gap) for gap in gaps(settled, start, end)]
+                covered[until] = min(end, start)
+                settled = with_stretch(settled, start, until - unsettled_days)
+            yield pa.RecordBatch.from_pylist([dict(zip(PLANNED.names, row)) for row in out], PLANNED)
+
+    in_order = asked.repartition("Ticker").sortWithinPartitions("Ticker", "requested_at", "request_id")
+    planned = in_order.mapInArrow(plan, "request_id long, run_id long, Ticker string, start int, until int")
+    dates = [F.date_from_unix_date("start").alias("fetch_from"), F.date_from_unix_date("until").alias("fetch_until")]
+    return planned.select("request_id", "run_id", "Ticker", *dates, (F.col("until") - F.col("start")).alias("days"))
+
+
+def gaps(stretches: list[tuple[int, int]], start: int, end: int) -> list[tuple[int, int]]:
+    """What the sorted, separate ``stretches`` leave free between two days."""
+    free = []
+    for low, high in stretches[max(0, bisect_right(stretches, (start,)) - 1) :]:
+        if low >= end:
+            break
+        if low > start:
+            free.append((start, low))
+        start = max(start, high)
+    return free + [(start, end)] if start < end else free
+
+
+def with_stretch(stretches: list[tuple[int, int]], start: int, end: int) -> list[tuple[int, int]]:
+    """``stretches`` and one more, merged with those that it touches."""
+    if start >= end:
+        return stretches
+    apart = [s for s in stretches if s[1] < start or s[0] > end]
+    touched = [s for s in stretches if s[1] >= start and s[0] <= end]
+    merged = min([start, *(s[0] for s in touched)]), max([end, *(s[1] for s in touched)])
+    return sorted([*apart, merged])
+
+
+def plan_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each download request still has to fetch."""
+    return days_to_fetch(read_table(spark, data_dir, "download_requests"))
+
+
 def stage_runs(spark: SparkSession, requests: DataFrame, quotes: DataFrame, out_dir: str) -> DataFrame:
     """Stage every run's history under ``out_dir/raw`` and report the empty
     requests under ``out_dir/missing``; returns the staged folders read back."""
     raw = f"{out_dir}/raw"
-    write_raw_by_ticker(latest_fetch_per_ticker(extract_bars(requests, quotes)), raw)
+    write_raw_by_ticker(latest_fetches(requests, quotes), raw)
     missing_requests(requests, quotes).write.mode("overwrite").parquet(f"{out_dir}/missing")
     return read_staged(spark, raw)
 
