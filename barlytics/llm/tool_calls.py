@@ -13,18 +13,26 @@ conversation is spread like many short ones.
 import json
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.storage import stored
+from barlytics.session import run_folder
 
 REFERENCE = r'"\$result:([^"]+)"'
 """How arguments name the call whose result they use."""
 KEY = ["conv_id", "call_id"]
+TASK_NEEDS = 100_000
+"""Uses of results in a conversation that one task orders, in about 50 MB."""
+DEPTHS = "conv_id long, call_id string, ready long, depth int"
+DEPTH_NAMES, DEPTH_TYPES = ["conv_id", "call_id", "ready", "depth"], [pa.int64(), pa.string(), pa.int64(), pa.int32()]
 LINES = "conv_id long, turn long, depth int, part int, call_id string, problem string, line string"
 
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
@@ -169,33 +177,83 @@ def _line(row: dict) -> dict:
     return {name: row[name] for name in ("conv_id", "turn", "depth", "part", "call_id")} | {"problem": problem, "line": canonical(body)}
 
 
-def _depths(calls: DataFrame) -> DataFrame:
+def _depths(calls: DataFrame, task_needs: int) -> DataFrame:
     """conv_id, call_id, ready and depth of each call that can be ordered.
 
     ``depth`` counts the calls in the longest chain of results that a call
     waits for; ``ready`` is the last turn in that chain.  Calls that wait for
-    each other in a circle are left out.  There are as many rounds as the
-    longest chain has calls.
+    each other in a circle are left out, and so are those that wait for them.
+
+    Only ids and turns are ordered, a whole conversation in one task.  One with
+    more than ``task_needs`` uses of results is ordered by joins instead.
     """
     used = F.array_distinct(F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(REFERENCE), F.lit(1)))
     single = stored(calls.groupBy(*KEY).agg(F.min("turn").alias("turn"), F.max(used).alias("used")), "tool_calls")
     needs = single.select(*KEY, "turn", F.explode("used").alias("need"))
-    known = single.select("conv_id", F.col("call_id").alias("need"))
+    known = single.select("conv_id", F.col("call_id").alias("need"), F.col("turn").alias("need_turn"))
     waits = stored(needs.join(known, ["conv_id", "need"]), "tool_call_needs")  # what no call gives is not waited for
-    done = stored(single.join(waits, KEY, "left_anti").select(*KEY, F.col("turn").alias("ready"), F.lit(0).alias("depth")), "ordered_calls")
-    newest = done
-    while not newest.isEmpty():
-        given = done.select("conv_id", F.col("call_id").alias("need"), "ready", "depth")
-        open_calls = waits.join(done, KEY, "left_anti").join(given, ["conv_id", "need"], "left")
+    free = single.join(waits, KEY, "left_anti").select(*KEY, F.col("turn").alias("ready"), F.lit(0).alias("depth"))
+
+    large = stored(waits.groupBy("conv_id").count().where(F.col("count") > task_needs).select("conv_id"), "large_conversations")
+    small = waits.join(large, "conv_id", "left_anti").select("conv_id", "call_id", "turn", "need", "need_turn")
+    ordered = free.union(small.repartition("conv_id").sortWithinPartitions("conv_id").mapInArrow(_ordered, DEPTHS))
+    if large.isEmpty():
+        return ordered
+    return ordered.union(_ordered_by_joins(waits.join(large, "conv_id", "left_semi"), free.join(large, "conv_id", "left_semi")))
+
+
+def _ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Depths of the calls that wait for others, conversation by conversation."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    columns = [[], [], [], []]
+    for conversation, waits in groupby(rows, key=itemgetter(0)):
+        for column, values in zip(columns, zip(*((conversation, *call) for call in chain_depths([w[1:] for w in waits])))):
+            column.extend(values)
+        if len(columns[0]) > 10_000:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, DEPTH_TYPES)), DEPTH_NAMES)
+            columns = [[], [], [], []]
+    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, DEPTH_TYPES)), DEPTH_NAMES)
+
+
+def chain_depths(waits: list[tuple[str, int | None, str, int | None]]) -> list[tuple[str, int | None, int]]:
+    """Call, last turn and length of the longest chain before each call, from
+    rows of a call, its turn, a call that it waits for, and that one's turn."""
+    ready, depth, open_needs, users = {}, defaultdict(int), Counter(), defaultdict(list)
+    for call, turn, need, need_turn in waits:
+        ready[call], ready[need] = turn, need_turn
+        open_needs[call] += 1
+        users[need].append(call)
+    done = [call for call in ready if call not in open_needs]
+    for call in done:  # grows as calls get all that they wait for
+        for user in users[call]:
+            ready[user] = max((t for t in (ready[user], ready[call]) if t is not None), default=None)
+            depth[user] = max(depth[user], depth[call] + 1)
+            open_needs[user] -= 1
+            if not open_needs[user]:
+                done.append(user)
+    return [(call, ready[call], depth[call]) for call in done if call in open_needs]
+
+
+def _ordered_by_joins(waits: DataFrame, free: DataFrame) -> DataFrame:
+    """Depths of the calls that wait for others, one round for each call in the
+    longest chain.  Every round adds a part to one stored table."""
+    spark, folder = waits.sparkSession, run_folder(waits.sparkSession, "ordered_calls")
+    free.write.parquet(f"{folder}/0")
+    done, parts = spark.read.schema(DEPTHS).option("recursiveFileLookup", True), 1
+    while True:
+        given = done.parquet(folder)
+        needed = given.select("conv_id", F.col("call_id").alias("need"), "ready", "depth")
+        open_calls = waits.join(given, KEY, "left_anti").join(needed, ["conv_id", "need"], "left")
         next_ones = open_calls.groupBy(*KEY).agg(
             F.greatest(F.max("turn"), F.max("ready")).alias("ready"), (F.max("depth") + 1).alias("depth"), (F.count("depth") == F.count("*")).alias("free")
         )
-        newest = stored(next_ones.where("free").drop("free"), "ordered_calls")
-        done = done.union(newest)
-    return done
+        next_ones.where("free").drop("free").write.parquet(f"{folder}/{parts}")
+        if done.parquet(f"{folder}/{parts}").isEmpty():
+            return given.where("depth > 0")
+        parts += 1
 
 
-def linked_lines(messages: DataFrame, tools: DataFrame) -> DataFrame:
+def linked_lines(messages: DataFrame, tools: DataFrame, task_needs: int = TASK_NEEDS) -> DataFrame:
     """One row per message, call and result, ready to be written in order of
     conv_id, turn, depth, call_id and part.
 
@@ -208,7 +266,8 @@ def linked_lines(messages: DataFrame, tools: DataFrame) -> DataFrame:
     JSON or break the schema, a call without a result, or a result without a
     call.  Nothing is dropped but rows whose conv_id is null.  Repeated rows
     are repeated ids.  Of several schemas for one tool the first in text order
-    holds.  Other columns are ignored.
+    holds.  Other columns are ignored.  Texts of any length are written whole,
+    and empty tables give no rows.  ``task_needs`` bounds what one task orders.
     """
     messages = messages.where(F.col("conv_id").isNotNull())
     each = messages.select("conv_id", "turn", F.explode("calls").alias("call"))
@@ -217,7 +276,7 @@ def linked_lines(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     answered = results.groupBy(*KEY).agg(F.count("*").alias("answers"))
     used = calls.groupBy(*KEY).agg(F.count("*").alias("times"))
-    placed = stored(used.join(_depths(calls), KEY, "left").join(answered, KEY, "left"), "placed_calls")
+    placed = stored(used.join(_depths(calls, task_needs), KEY, "left").join(answered, KEY, "left"), "placed_calls")
     schemas = tools.groupBy("name").agg(F.min("parameters").alias("parameters"))
 
     call_problem = F.when(F.col("times") > 1, "call id given twice").when(F.col("depth").isNull(), "calls wait for each other").when(F.col("answers").isNull(), "no result")

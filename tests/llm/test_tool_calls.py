@@ -1,6 +1,7 @@
 """Linking, ordering and checking of tool calls, on made-up transcripts."""
 
 import json
+import random
 
 from barlytics.llm.tool_calls import canonical, fault, linked_lines
 
@@ -8,9 +9,9 @@ SCHEMA = '{"type":"object","required":["n"],"properties":{"n":{"type":"integer"}
 MESSAGES = "conv_id long, turn long, role string, text string, calls array<struct<id:string,name:string,arguments:string>>, call_id string, name string"
 
 
-def lines(spark, messages):
+def lines(spark, messages, **options):
     tools = spark.createDataFrame([("add", SCHEMA)], "name string, parameters string")
-    out = linked_lines(spark.createDataFrame([(*m, "extra") for m in messages], MESSAGES), tools)
+    out = linked_lines(spark.createDataFrame([(*m, "extra") for m in messages], MESSAGES), tools, **options)
     return out.orderBy("conv_id", "turn", "depth", "call_id", "part").collect()
 
 
@@ -27,6 +28,30 @@ def test_calls_follow_what_they_use(spark):
     assert got[3].line == '{"call":{"arguments":{"m":1.5,"n":"$result:a"},"id":"b","name":"add"},"role":"assistant"}'
 
 
+def test_order_matches_a_plain_search_of_chains(spark):
+    # Made-up transcripts: calls use up to three others, some in circles, and one chain is very long.
+    rng = random.Random(9)
+    used = {(c, f"{n}"): {f"{rng.randrange(25)}" for _ in range(rng.choice([0, 0, 1, 1, 2, 3])) if c or rng.random() < 0.9} for c in range(4) for n in range(25)}
+    used |= {(4, f"{n}"): {f"{m}" for m in (rng.randrange(n), rng.randrange(n))} if n else set() for n in range(25)}
+    turns = {key: rng.randrange(50) for key in used}
+
+    def place(key, above=()):
+        if key in above:
+            return None
+        before = [place((key[0], need), (*above, key)) for need in used[key]]
+        return None if None in before else (max([turns[key], *(b[0] for b in before)]), max([0, *(b[1] + 1 for b in before)]))
+
+    messages = [(c, turns[c, i], "assistant", None, [(i, "add", json.dumps({"n": 1, "of": [f"$result:{u}" for u in sorted(needs)]}))], None) for (c, i), needs in used.items()]
+    expected = {key: place(key) for key in used}
+    assert len({value is None for value in expected.values()}) == 2
+    for task_needs in (1000, 20):
+        got = {(r.conv_id, r.call_id): None if r.problem == "calls wait for each other" else (r.turn, r.depth) for r in lines(spark, messages, task_needs=task_needs)}
+        assert got == expected
+
+    chain = [(1, 0, "assistant", None, [(f"{n}", "add", f'{{"n":"$result:{n - 1}"}}')], None) for n in range(500)]
+    assert sorted(r.depth for r in lines(spark, chain)) == list(range(500))
+
+
 def test_problems_are_named(spark):
     got = lines(spark, [
         (2, 0, "assistant", "Text.", [("x", "add", '{"n":"one"}'), ("y", "add", "{n"), ("z", "sub", "{}"), ("q", "add", '{"n":1}')], None),
