@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.hashed_words import joined, mixed, runs, simplified, within_texts, word_windows
-from barlytics.llm.storage import slices, stored
+from barlytics.llm.storage import looked_up, slices, stored
 
 SHINGLE_WORDS = 5
 LEAST_OVERLAP = 0.8
@@ -193,19 +193,18 @@ def connected(texts: pa.Array, columns: int = 8_192) -> np.ndarray:
 def components(links: DataFrame) -> DataFrame:
     """id and root (smallest id) of everything that ``links`` (a, b) connect.
 
-    Every round hangs each id's neighbours on the smallest of them, first the
-    larger neighbours and then the smaller ones, until all hang on a root.
-    A round moves (id, id) rows only, and its result is a stored table.
+    Every edge leads from an id to a smaller one.  A round moves each edge's end
+    on to the smallest id that this end leads to, and then hangs everything that
+    an id leads to on the smallest of them, until all hang on a root.  A round
+    moves (id, id) rows only, and its result is a stored table.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root")).where("id != root").distinct(), "links")
     seen = _summary(edges)
     while True:
-        both = edges.union(edges.select("root", "id"))
-        least = both.groupBy("id").agg(F.min("root").alias("least"))
-        larger = both.join(least, "id").where("root > id").select(F.col("root").alias("id"), F.least("id", "least").alias("root"))
-        smaller = larger.distinct()
-        lowest = smaller.groupBy("id").agg(F.min("root").alias("least"))
-        hung = smaller.join(lowest, "id").where("root != least").select(F.col("root").alias("id"), F.col("least").alias("root"))
+        onward = edges.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("least"))
+        moved = looked_up(edges, onward, "root").select("id", F.coalesce("least", "root").alias("root")).distinct()
+        lowest = moved.groupBy("id").agg(F.min("root").alias("least"))
+        hung = moved.join(lowest, "id").where("root != least").select(F.col("root").alias("id"), F.col("least").alias("root"))
         edges = stored(hung.union(lowest.select("id", F.col("least").alias("root"))).distinct(), "links")
         now = _summary(edges)
         if now == seen:
@@ -234,7 +233,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
     # Each band's smallest member against all others: as many pairs as members.
     least = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    stars = stored(members.join(least, "band").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct(), "candidates")
+    stars = stored(looked_up(members, least, "band").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct(), "candidates")
     # Every document that shares a band is in a pair; the texts of all others stay where they are from here on.
     paired = stars.select(F.col("a").alias("doc_id")).union(stars.select("b")).distinct()
     docs = stored(docs.join(paired, "doc_id", "left_semi"), "candidate_texts")
@@ -249,7 +248,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     roots = components(roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(found))
 
     of_copies = copies.join(roots, copies["first"] == roots["id"], "left").select("words", F.coalesce("root", "first").alias("class_id"))
-    return signed.select("doc_id", "words").join(of_copies, "words").select("doc_id", "class_id")
+    return looked_up(signed.select("doc_id", "words"), stored(of_copies, "classes"), "words").select("doc_id", "class_id")
 
 
 def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:

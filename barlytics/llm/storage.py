@@ -19,6 +19,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def looked_up(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """A left join of ``rows``, a stored table, with ``values``, which has one
+    row for each ``key``.
+
+    A key with more than a thousandth of all rows would fill one task of a
+    shuffled join.  There are fewer than a thousand such keys, so their values
+    are broadcast, and only the rows of all other keys are shuffled.
+    """
+    often = rows.groupBy(key).agg(F.count("*").alias("held")).where(F.col("held") * 1000 > rows.count()).select(key, F.lit(True).alias("often"))
+    marked = rows.join(F.broadcast(often.join(values, key, "left")), key, "left")
+    rest = marked.where("often IS NULL").select(rows.columns).join(values, key, "left")
+    return marked.where("often").select(rest.columns).union(rest)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``max_bytes`` of text
     in each slice.  A longer value gets a slice of its own; none is cut."""
