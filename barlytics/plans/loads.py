@@ -21,7 +21,8 @@ Two loaders are stateful and really write:
 
 * :func:`load_strict` refuses a whole batch if any of its rows breaks the
   key, which makes each batch's fate depend on the batches accepted before
-  it; it runs batch after batch, each step a distributed check and append.
+  it.  Spark finds which batches share keys; only the verdicts, one a batch,
+  are reached one after another.
 * :func:`apply_batches` applies batches to a durable table that later calls
   extend.  A batch counts only once it is in the commit log, so one cut off
   midway leaves no trace, and a committed batch is not applied again.
@@ -219,58 +220,58 @@ class StrictLoad:
     report: DataFrame
 
 
+STORED_BEFORE = -1
+"""The place, before all batches, of the rows that a table holds already."""
+
+
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """Each batch's ``place`` with the places of the ``earlier`` batches that
+    share a key with it, for batches that share any."""
+    carriers = keys.groupBy("Ticker", "Date").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    # Batches that reload the same range share many keys: take each set of batches once.
+    carriers = carriers.where(F.size("places") > 1).select("places").distinct()
+    each = carriers.select("places", F.explode("places").alias("place"))
+    pairs = each.select("place", F.explode("places").alias("earlier")).where(F.col("earlier") < F.col("place"))
+    return pairs.distinct().groupBy("place").agg(F.collect_list("earlier").alias("earlier"))
+
+
 def load_strict(spark: SparkSession, loads: DataFrame, out_dir: str) -> StrictLoad:
     """Apply batches in order; refuse any batch with an unkeyable row or a
     key already stored, and append all rows of the others.
 
     Creates the typed table (``table/``) if absent, appends accepted
     batches, and records every batch's outcome (``report/``: batch_id,
-    status, reason, rows stored).  Which batches are internally valid is
-    settled for all batches in one job; only the test against keys stored
-    by earlier accepted batches must follow the batch order, one join per
-    batch, pruned to the batch's date range.  The input is staged by batch
-    (``incoming/``) so each step reads one folder, not the whole input.
+    status, reason, rows stored).  Spark finds, for all batches at once,
+    those with an unkeyable row and which of the others share a key.  What
+    remains to be done in batch order needs no price rows: a batch is refused
+    if it shares a key with one that was accepted before it.
     """
     table_dir = f"{out_dir}/table"
     spark.createDataFrame([], _table_schema(loads)).write.mode("append").parquet(table_dir)
-    # The input is staged once, partitioned by batch, so each step of the
-    # loop reads only its own batch's folder.
-    incoming = with_batch_time(loads).select(*PRICE_COLUMNS, "loaded_at", "batch_id")
-    incoming.write.mode("overwrite").partitionBy("batch_id").parquet(f"{out_dir}/incoming")
-    # A schema of its own, as batch ids in folder names would be read as INT.
-    loads = spark.read.schema(incoming.schema).parquet(f"{out_dir}/incoming")
-    classified = classify_load_rows(loads)
-    per_batch = (
-        classified.withColumn(
-            "first_invalid", F.when(F.col("reason").isin(*INVALID_REASONS), F.col("reason"))
-        )
-        .groupBy("batch_id")
-        .agg(
-            F.max("loaded_at").alias("loaded_at"),
-            F.count(F.lit(1)).alias("rows"),
-            F.min("first_invalid").alias("invalid_reason"),
-            F.min("Date").alias("first_date"),
-            F.max("Date").alias("last_date"),
-        )
-        .orderBy(*BATCH_ORDER)
+    first_invalid = F.min(F.when(F.col("reason").isin(*INVALID_REASONS), F.col("reason")))
+    per_batch = classify_load_rows(loads).groupBy("batch_id").agg(
+        F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows"), first_invalid.alias("reason")
     )
-    # One small row per batch: the order in which the loader visits them.
-    batches = per_batch.collect()
+    # One small row per batch, in the order in which they apply.
+    batches = per_batch.orderBy(*BATCH_ORDER).collect()
+    places = [(b["batch_id"], place) for place, b in enumerate(batches) if b["reason"] is None]
+    keyed = loads.join(spark.createDataFrame(places, "batch_id bigint, place int"), "batch_id")
+    keys = keyed.select("Ticker", "Date", "place").unionByName(
+        spark.read.parquet(table_dir).select("Ticker", "Date", F.lit(STORED_BEFORE).alias("place"))
+    )
+    refused: set[int] = set()
+    for place, earlier in shared_keys(keys).orderBy("place").toLocalIterator():
+        if not refused.issuperset(earlier):
+            refused.add(place)
+    loaded = [(b, place) for b, place in places if place not in refused]
+    keyed.join(spark.createDataFrame(loaded, "batch_id bigint, place int").select("place"), "place", "left_semi").select(
+        *PRICE_COLUMNS, "batch_id"
+    ).write.mode("append").parquet(table_dir)
     outcomes = []
-    for b in batches:
-        if b["invalid_reason"] is not None:
-            outcomes.append((b["batch_id"], "refused", b["invalid_reason"], 0))
-            continue
-        rows = loads.where(F.col("batch_id") == b["batch_id"]).select(*PRICE_COLUMNS, "batch_id")
-        stored = spark.read.parquet(table_dir).where(
-            F.col("Date").between(b["first_date"], b["last_date"])
-        )
-        if not rows.join(stored, ["Ticker", "Date"], "left_semi").isEmpty():
-            outcomes.append((b["batch_id"], "refused", "key_stored", 0))
-            continue
-        rows.write.mode("append").parquet(table_dir)
-        outcomes.append((b["batch_id"], "loaded", None, b["rows"]))
-        log.info("batch %s loaded: %d rows", b["batch_id"], b["rows"])
+    for place, b in enumerate(batches):
+        reason = b["reason"] or ("key_stored" if place in refused else None)
+        outcomes.append((b["batch_id"], "refused" if reason else "loaded", reason, 0 if reason else b["rows"]))
+    log.info("%d of %d batches loaded", len(loaded), len(batches))
     report = spark.createDataFrame(
         outcomes, "batch_id bigint, status string, reason string, rows_stored bigint"
     )

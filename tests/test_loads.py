@@ -1,6 +1,7 @@
 """Load jobs against plain batch-by-batch loops over the same rows."""
 
 from collections import Counter
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +120,22 @@ def test_strict_load_refuses_whole_batches(spark, small_dir, scratch_dir):
     assert "refused" in outcome.values() and "loaded" in outcome.values()
 
 
+def test_strict_load_accepts_what_refused_batches_would_have_blocked(spark, scratch_dir):
+    """Each batch carries two days and shares one with the next, so every second
+    one is refused.  A later call refuses what the table already holds."""
+    def batches(numbers):
+        rows = [(b, datetime(2024, 2, 1 + b), date(2024, 1, 1 + b + d), "A", 1.0, 5) for b in numbers for d in (0, 1)]
+        loads = spark.createDataFrame(rows, "batch_id long, loaded_at timestamp, Date date, Ticker string, Close double, Volume long")
+        return loads.withColumns({c: F.col("Close") for c in ("Open", "High", "Low", "AdjClose")})
+
+    first = load_strict(spark, batches(range(6)), scratch_dir)
+    assert {r["batch_id"]: (r["reason"], r["rows_stored"]) for r in first.report.collect()} == {
+        b: ("key_stored", 0) if b % 2 else (None, 2) for b in range(6)
+    }
+    second = load_strict(spark, batches(range(4, 9)), scratch_dir)
+    assert sorted(r["batch_id"] for r in second.table.collect()) == [0, 0, 2, 2, 4, 4, 6, 6, 8, 8]
+
+
 @pytest.mark.parametrize(
     "job,table", [(load_prices_ignore, first_versions), (upsert_prices, latest_versions), (restart_price_load, latest_versions)]
 )
