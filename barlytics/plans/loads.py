@@ -291,6 +291,7 @@ def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Stored tables: batches applied in parts, with a commit log.
 
+MOST_COMMITS = 8
 COMMITS = "part string, batch_id bigint, loaded_at timestamp"
 APPLIED = (
     "Date date, Ticker string, Open double, High double, Low double, Close double, AdjClose double, "
@@ -339,7 +340,9 @@ def apply_batches(
     """Apply every batch of ``loads`` not yet committed under ``state_dir``.
 
     Pending batches are taken in batch order, ``batches_per_commit`` at a
-    time (0: all at once), for at most ``max_groups`` groups.  The rows of a
+    time (0: all at once), for at most ``max_groups`` groups.  A long backlog
+    is taken in ``MOST_COMMITS`` larger groups instead, as each reads the loads
+    once: a call cut off then loses one of these at most.  The rows of a
     group become one part, in which those that cannot be keyed are kept apart
     with their reason, and only then do its batches enter the commit log.
     With ``skip_stored`` valid rows are left out if their key is stored, which
@@ -350,7 +353,7 @@ def apply_batches(
     pending = times.join(committed_batches(spark, state_dir), "batch_id", "left_anti")
     # One small row per pending batch, in the order they apply.
     order = [tuple(r) for r in pending.select("batch_id", "loaded_at").orderBy(*BATCH_ORDER).collect()]
-    size = batches_per_commit or max(len(order), 1)
+    size = max(batches_per_commit or len(order), -(-len(order) // MOST_COMMITS), 1)
     applied: list[int] = []
     for i in list(range(0, len(order), size))[:max_groups]:
         group = spark.createDataFrame(order[i : i + size], "batch_id bigint, loaded_at timestamp")
@@ -389,8 +392,8 @@ def upsert_prices(spark: SparkSession, data_dir: str, state_dir: str | None = No
 def restart_price_load(
     spark: SparkSession, data_dir: str, state_dir: str | None = None, batches_per_commit: int = 16
 ) -> DataFrame:
-    """As :func:`upsert_prices`, but committing a few batches at a time, so that
-    a call cut off in a long backlog loses little.
+    """As :func:`upsert_prices`, but committing a part of the batches at a time, so
+    that a call cut off in a long backlog loses little.
 
     ``state_dir`` names the folder of the call that was cut off."""
     state_dir = state_dir or run_folder(spark, "restart_price_load")

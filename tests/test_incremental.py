@@ -1,5 +1,7 @@
 """Incremental jobs end where the full jobs do, across stops and restarts."""
 
+from datetime import date, datetime
+
 from pyspark.sql import functions as F
 
 from barlytics.plans.cleaning import cleaned_prices
@@ -66,3 +68,13 @@ def test_signals_follow_batches_and_resume(spark, small_dir, scratch_dir):
     apply_batches(spark, loads.where(F.col("batch_id") == ids[3]), scratch_dir, 1)
     apply_with_signals(spark, loads, scratch_dir, 2)
     assert_same_rows(signals_view(spark, scratch_dir), signals_from_loaded(latest_versions(classify_load_rows(loads))))
+
+
+def test_a_long_backlog_takes_few_commits(spark, scratch_dir):
+    columns = "batch_id long, loaded_at timestamp, Date date, Ticker string, Close double"
+    rows = [(b, datetime(2024, 2, 1), date(2024, 1, 1 + b % 7), "A", float(b)) for b in range(60)]
+    loads = spark.createDataFrame(rows, columns).withColumns({c: F.col("Close") for c in ("Open", "High", "Low", "AdjClose")})
+    loads = loads.withColumn("Volume", F.col("batch_id"))
+    assert apply_batches(spark, loads, scratch_dir, 2) == list(range(60))
+    assert spark.read.parquet(f"{scratch_dir}/commits").select("part").distinct().count() <= 8
+    assert_same_rows(merged_table(spark, scratch_dir), latest_versions(classify_load_rows(loads)))
