@@ -70,6 +70,27 @@ def test_signals_follow_batches_and_resume(spark, small_dir, scratch_dir):
     assert_same_rows(signals_view(spark, scratch_dir), signals_from_loaded(latest_versions(classify_load_rows(loads))))
 
 
+def test_signals_stand_after_each_batch_of_a_backlog(spark, scratch_dir):
+    """Batch 2 corrects an early close, 3 comes with an older time than 2, 4 takes
+    a close away, and 5 and 6 touch one ticker each."""
+    days = [date(2024, 1, d) for d in range(1, 9)]
+    batches = {1: (1, "AB", days[:6], 10.0), 2: (3, "A", days[1:4], 20.0), 3: (2, "AB", days[2:7], 30.0), 4: (4, "B", days[3:4], None)}
+    batches |= {5: (5, "A", days[7:], 50.0), 6: (6, "B", days[2:5], 60.0)}
+    rows = [
+        (b, datetime(2024, 2, at), day, ticker, None if close is None else close + i, 100 * b)
+        for b, (at, tickers, dates, close) in batches.items() for ticker in tickers for i, day in enumerate(dates)
+    ]
+    loads = spark.createDataFrame(rows, "batch_id long, loaded_at timestamp, Date date, Ticker string, Close double, Volume long")
+    loads = loads.withColumns({c: F.col("Close") for c in ("Open", "High", "Low", "AdjClose")})
+    apply_with_signals(spark, loads.where("batch_id <= 2"), scratch_dir)
+    apply_with_signals(spark, loads, scratch_dir)
+    steps = spark.read.parquet(f"{scratch_dir}/signal_steps").orderBy("step").collect()
+    assert [r["batch_id"] for r in steps] == [1, 2, 3, 4, 5, 6]
+    for n, r in enumerate(steps, 1):
+        so_far = loads.where(F.col("batch_id").isin([x["batch_id"] for x in steps[:n]]))
+        assert_same_rows(signals_view(spark, scratch_dir, r["step"]), signals_from_loaded(latest_versions(classify_load_rows(so_far))))
+
+
 def test_a_long_backlog_takes_few_commits(spark, scratch_dir):
     columns = "batch_id long, loaded_at timestamp, Date date, Ticker string, Close double"
     rows = [(b, datetime(2024, 2, 1), date(2024, 1, 1 + b % 7), "A", float(b)) for b in range(60)]
