@@ -17,7 +17,9 @@ from barlytics.sources.tables import read_quotes
 
 PEERS, LEAST_DAYS = 10, 250
 BLOCK_TICKERS = 1000
-"""Two blocks over 40 years of trading days take about 500 MB in a task."""
+STRIP_TICKERS = 100
+"""Tickers of one block that are compared with the other at a time, which bounds
+the memory of the products."""
 FOUND = pa.schema([("Ticker", pa.string()), ("Peer", pa.string()), ("correlation", pa.float64()), ("days", pa.int64())])
 
 
@@ -44,6 +46,49 @@ def correlations(gains: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.
     return np.clip(found, -1, 1), days.astype(np.int64)
 
 
+def return_table(lists: pa.ListArray) -> np.ndarray:
+    """One row per ticker and one column per day on which any has a return; NaN
+    where a ticker has none."""
+    flat, ends = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    day, gain = flat.field("day").to_numpy(), flat.field("gain").to_numpy()
+    first = day.min()
+    seen = np.zeros(day.max() - first + 1, dtype=bool)
+    seen[day - first] = True
+    column = np.cumsum(seen) - 1
+    table = np.full((len(lists), seen.sum()), np.nan)
+    # Ticker by ticker, as an index of all returns would be larger than they are.
+    for row, (start, end) in enumerate(zip(ends[:-1], ends[1:])):
+        table[row, column[day[start:end] - first]] = gain[start:end]
+    return table
+
+
+def compare_blocks(group: pa.Table, peers: int, least_days: int) -> pa.Table:
+    """The best peers of each ticker of two blocks in the other one, or of each
+    ticker of a single block in its own."""
+    names, own = group["Ticker"].to_numpy(), group["own"].to_numpy()
+    low, high = group["low"][0].as_py(), group["high"][0].as_py()
+    lists = group["gains"].combine_chunks()
+    table = return_table(lists if isinstance(lists, pa.Array) else pa.concat_arrays(lists.chunks))
+    left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+    found, common = np.empty((len(left), len(right))), np.empty((len(left), len(right)), dtype=np.int64)
+    others = table[right]
+    for start in range(0, len(left), STRIP_TICKERS):
+        strip = slice(start, start + STRIP_TICKERS)
+        found[strip], common[strip] = correlations(table[left[strip]], others)
+    found[common < least_days] = np.nan
+    if low == high:  # one block with itself: both sides of a pair get one value
+        found[np.triu_indices(len(left))] = np.nan
+        found = np.fmax(found, found.T)
+    out = []
+    for mine, theirs, scores, shared in [(left, right, found, common)] + ([] if low == high else [(right, left, found.T, common.T)]):
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :peers]  # NaN comes last
+        row, best = np.repeat(np.arange(len(mine)), order.shape[1]), order.ravel()
+        compared = ~np.isnan(scores[row, best])
+        row, best = row[compared], best[compared]
+        out.append(pa.table([names[mine[row]], names[theirs[best]], scores[row, best], shared[row, best]], schema=FOUND))
+    return pa.concat_tables(out)
+
+
 def closest_peers(prices: DataFrame, peers: int = PEERS, least_days: int = LEAST_DAYS, block_tickers: int = BLOCK_TICKERS) -> DataFrame:
     """The ``peers`` tickers with the greatest correlation to each ticker, among
     those with ``least_days`` common dates.  Equal ones rank by name."""
@@ -60,28 +105,7 @@ def closest_peers(prices: DataFrame, peers: int = PEERS, least_days: int = LEAST
     dealt = dealt.select("Ticker", "gains", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(group: pa.Table) -> pa.Table:
-        names, own = group["Ticker"].to_numpy(), group["own"].to_numpy()
-        low, high = group["low"][0].as_py(), group["high"][0].as_py()
-        lists = group["gains"].combine_chunks()
-        lists = lists if isinstance(lists, pa.Array) else pa.concat_arrays(lists.chunks)
-        flat, lengths = lists.flatten(), np.diff(lists.offsets.to_numpy())
-        days, day = np.unique(flat.field("day").to_numpy(), return_inverse=True)
-        table = np.full((len(names), len(days)), np.nan)
-        table[np.repeat(np.arange(len(names)), lengths), day] = flat.field("gain").to_numpy()
-        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-        found, common = correlations(table[left], table[right])
-        found[common < least_days] = np.nan
-        if low == high:  # one block with itself: both sides of a pair get one value
-            found[np.triu_indices(len(left))] = np.nan
-            found = np.fmax(found, found.T)
-        out = []
-        for mine, theirs, scores, shared in [(left, right, found, common)] + ([] if low == high else [(right, left, found.T, common.T)]):
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :peers]  # NaN comes last
-            row, best = np.repeat(np.arange(len(mine)), order.shape[1]), order.ravel()
-            compared = ~np.isnan(scores[row, best])
-            row, best = row[compared], best[compared]
-            out.append(pa.table([names[mine[row]], names[theirs[best]], scores[row, best], shared[row, best]], schema=FOUND))
-        return pa.concat_tables(out)
+        return compare_blocks(group, peers, least_days)
 
     found = dealt.groupBy("low", "high").applyInArrow(compare, "Ticker string, Peer string, correlation double, days long")
     rank = F.row_number().over(Window.partitionBy("Ticker").orderBy(F.desc("correlation"), "Peer"))

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from barlytics.plans import correlations, downloads
 from barlytics.schema import QUOTES
@@ -98,3 +100,23 @@ def test_closest_peers_match_numpy(spark):
             assert abs(r.correlation - value) < 1e-9 and r.days == days
             assert abs(sorted((v for (a, _), (v, _) in expected.items() if a == r.Ticker), reverse=True)[r.rank - 1] - value) < 1e-9
     assert correlations.closest_peers(prices.limit(0)).count() == 0
+
+
+def test_comparing_two_blocks_takes_little_more_memory_than_their_returns():
+    tickers, days = 400, 1000
+    each_day = np.tile(np.arange(days, dtype=np.int32), 2 * tickers)
+    gains = pa.StructArray.from_arrays([pa.array(each_day), pa.array(np.random.default_rng(1).standard_normal(len(each_day)))], ["day", "gain"])
+    own = np.repeat(np.array([0, 1], dtype=np.int32), tickers)
+    group = pa.table({
+        "Ticker": [f"T{i}" for i in range(2 * tickers)],
+        "gains": pa.ListArray.from_arrays(pa.array(np.arange(0, len(each_day) + 1, days, dtype=np.int32)), gains),
+        "own": own, "low": np.zeros_like(own), "high": np.ones_like(own),
+    })
+    tracemalloc.start()
+    found = correlations.compare_blocks(group, peers=3, least_days=250)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * 8 * len(each_day)
+    series = gains.field("gain").to_numpy().reshape(2 * tickers, days)
+    best = -np.sort(-np.corrcoef(series)[:tickers, tickers:], axis=1)[:, :3]
+    assert np.allclose(found["correlation"].to_numpy()[: 3 * tickers].reshape(-1, 3), best)
