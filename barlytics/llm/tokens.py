@@ -6,6 +6,7 @@ repeat a lot, and a table of their ids saves most calls of the tokenizer.
 """
 
 import functools
+import os
 from array import array
 from pathlib import Path
 
@@ -78,7 +79,12 @@ def distinct_words(split: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarr
 
 @functools.lru_cache(maxsize=2)
 def word_ids(definition: str) -> WordIds:
-    """The worker's own table for a tokenizer given by its JSON definition."""
+    """The worker's own table for a tokenizer given by its JSON definition.
+
+    A task has one core.  The tokenizer would start a thread for each core of
+    the machine, and every thread keeps memory of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordIds(Tokenizer.from_str(definition))
 
 

@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -21,3 +23,19 @@ def test_ids_of_random_characters_are_those_of_the_tokenizer():
     ids, ends = words.encode(pa.array(texts), 1)
     for text, got in zip(texts, np.split(ids, ends[:-1])):
         assert got.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1], ascii(text)
+
+
+def test_encoding_starts_no_threads():
+    """Counted in a new process, as a worker's threads last as long as it does."""
+    code = """
+import os, sys
+import pyarrow as pa
+from barlytics.llm.tokens import read_tokenizer, word_ids
+words, threads = word_ids(read_tokenizer(sys.argv[1])), lambda: len(os.listdir("/proc/self/task"))
+before = threads()
+words.encode(pa.array([" ".join(f"word{i}" for i in range(5_000))]), 1)
+print(threads() - before)
+"""
+    env = {name: value for name, value in os.environ.items() if name != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert subprocess.run([sys.executable, "-c", code, path], env=env, check=True, capture_output=True, text=True).stdout == "0\n"
