@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.hashed_words import joined, mixed, runs, simplified, within_texts, word_windows
-from barlytics.llm.storage import looked_up, slices, stored
+from barlytics.llm.storage import likely_among, looked_up, slices, stored
 
 SHINGLE_WORDS = 5
 LEAST_OVERLAP = 0.8
@@ -229,14 +229,17 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     signed = stored(_signed(docs), "signatures")
     copies = signed.groupBy("words").agg(F.min("doc_id").alias("first"))
     firsts = signed.join(copies, (signed["doc_id"] == copies["first"]) & (signed["words"] == copies["words"])).select("doc_id", "bands")
-    members = stored(firsts.select("doc_id", F.explode("bands").alias("band")).distinct(), "bands")
+    bands = stored(firsts.select("doc_id", F.explode("bands").alias("band")), "bands")
+
+    # Most bands have one member, which is left out before anything is joined.
+    least = stored(bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a != last").select("band", "a"), "shared_bands")
+    members = stored(likely_among(bands, least, "band").distinct(), "members")
 
     # Each band's smallest member against all others: as many pairs as members.
-    least = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     stars = stored(looked_up(members, least, "band").where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct(), "candidates")
     # Every document that shares a band is in a pair; the texts of all others stay where they are from here on.
-    paired = stars.select(F.col("a").alias("doc_id")).union(stars.select("b")).distinct()
-    docs = stored(docs.join(paired, "doc_id", "left_semi"), "candidate_texts")
+    paired = stars.select(F.col("a").alias("doc_id")).union(stars.select("b"))
+    docs = stored(likely_among(docs, paired, "doc_id"), "candidate_texts")
     roots = components(_linked(stars, docs))
 
     # Only where a band still holds several classes can a link be missing.

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from barlytics.session import run_folder
 
+KEY_BITS = 1 << 27
+"""Of the bitmap of ``likely_among``: 16 MB."""
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under ``spark.checkpoint.dir``
@@ -33,6 +36,20 @@ def looked_up(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
     return marked.where("often").select(rest.columns).union(rest)
 
 
+def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key``, a number, is in the table ``keys``, and a few others.
+
+    A join that follows need not shuffle what can't match.  Only a bitmap of
+    hashed keys is broadcast, which has ``KEY_BITS`` however many keys there are,
+    and the rows stay where they are.
+    """
+    place = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(KEY_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place).cast("int")
+    maps = keys.select(bucket.alias("key_bucket"), bit.alias("key_bit")).repartition("key_bucket").groupBy("key_bucket").agg(F.bitmap_construct_agg("key_bit").alias("key_bits"))
+    byte = F.conv(F.hex(F.substring("key_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(maps), bucket == F.col("key_bucket")).where(F.getbit(byte, bit % 8) == 1).select(rows.columns)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` holds about ``max_bytes`` of text
     in each slice.  A longer value gets a slice of its own; none is cut."""

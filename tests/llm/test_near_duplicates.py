@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from barlytics.llm import near_duplicates as nd
+from barlytics.llm.storage import likely_among
 from tests.llm.texts import edited, prose
 
 
@@ -92,3 +93,16 @@ def test_signatures_agree_as_often_as_bags_overlap():
     expected = overlap(bag(left), bag(right))
     assert abs(np.mean(signed[0] == signed[1]) - expected) < 0.03
     assert nd.overlaps(texts[:1], texts[1:])[0] == expected
+
+
+def test_rows_that_can_match_are_found_where_they_are(spark, capsys):
+    rows = spark.range(-20_000, 20_000).selectExpr("id AS doc_id", "repeat('text ', 50) AS text")
+    keys = rows.where("doc_id % 7 = 0").select("doc_id").union(spark.createDataFrame([(None,), (7,), (2**62,)], "doc_id long"))
+    found = likely_among(rows, keys, "doc_id")
+    ids = {r.doc_id for r in found.select("doc_id").collect()}
+    wanted = {i for i in range(-20_000, 20_000) if i % 7 == 0}
+    assert wanted <= ids and len(ids) < len(wanted) + 40
+    assert found.columns == rows.columns and found.count() == len(ids)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
